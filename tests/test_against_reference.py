@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from podium.plans import cleaning
+from podium.plans import cleaning, encoding, folds
 from support import check_against_reference
 
 JOBS = [
@@ -21,6 +21,20 @@ JOBS = [
     ("winsorize_income", cleaning.winsorize_income, ["member_id"]),
     ("column_profile", cleaning.column_profile, ["column_name"]),
     ("submission_rate_limit", cleaning.submission_rate_limit, ["sub_id"]),
+    ("kfold_assign", folds.kfold_assign, ["member_id"]),
+    ("stratified_kfold_assign", folds.stratified_kfold_assign, ["member_id"]),
+    ("group_kfold_assign", folds.group_kfold_assign, ["member_id"]),
+    ("time_series_folds", folds.time_series_folds, ["fold", "member_id"]),
+    ("fold_balance_report", folds.fold_balance_report, ["fold"]),
+    ("household_split_overlap", folds.household_split_overlap, ["household_id"]),
+    ("frequency_encode", encoding.frequency_encode, ["member_id"]),
+    ("target_encode_oof", encoding.target_encode_oof, ["member_id"]),
+    ("label_encode", encoding.label_encode, ["member_id"]),
+    ("one_hot_encode", encoding.one_hot_encode, ["member_id"]),
+    ("quantile_bin_income", encoding.quantile_bin_income, ["member_id"]),
+    ("standard_scale", encoding.standard_scale, ["member_id"]),
+    ("combo_count_encode", encoding.combo_count_encode, ["member_id"]),
+    ("description_tfidf", encoding.description_tfidf, ["product_id", "token"]),
 ]
 
 
