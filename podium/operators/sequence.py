@@ -79,19 +79,22 @@ def with_running_sum(events: DataFrame, key: str, order: Sequence[str], value: s
 
 
 def sums_before(events: DataFrame, key: str, ts: str, row_id: str, values: Sequence[str],
-                lookbacks_us: dict[str, int], bucket_us: int = HOUR_US) -> DataFrame:
+                lookbacks_us: dict[str, int], bucket_us: int = HOUR_US, carry: Sequence[str] = ()) -> DataFrame:
     """For every row and each named lookback ``L``, the sums of ``values``
     over the same key's rows with time in ``[ts - L, ts)``.
 
     Each sum is a difference of two running totals taken strictly before a
     point in time: ``S(ts) - S(ts - L)``. The probe points are added as
     weightless rows, so all totals come from one bucketed range window and
-    one per-bucket prefix. Returns ``row_id`` with ``<value>_<name>`` columns.
+    one per-bucket prefix. Returns ``row_id``, ``key``, the ``carry``
+    columns and ``<value>_<name>`` columns.
     """
-    base = events.select(key, row_id, micros(ts).alias("_pos"), *values)
-    reals = base.select(key, row_id, "_pos", F.lit("").alias("_probe"), *values)
+    carry = [c for c in carry if c not in (key, row_id)]
+    base = events.select(key, row_id, micros(ts).alias("_pos"), *values, *carry)
+    reals = base.select(key, row_id, "_pos", F.lit("").alias("_probe"), *values, *carry)
     probes = [base.select(key, row_id, (F.col("_pos") - F.lit(span)).alias("_pos"), F.lit(name).alias("_probe"),
-                          *[F.lit(0).cast(events.schema[v].dataType).alias(v) for v in values])
+                          *[F.lit(0).cast(events.schema[v].dataType).alias(v) for v in values],
+                          *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in carry])
               for name, span in lookbacks_us.items()]
     u = reals
     for p in probes:
@@ -105,11 +108,11 @@ def sums_before(events: DataFrame, key: str, ts: str, row_id: str, values: Seque
     totals = totals.select(key, "_b", *[F.coalesce(F.sum(f"_{v}_tot").over(wb), F.lit(0)).alias(f"_{v}_off")
                                         for v in values])
     u = u.join(totals, [key, "_b"])
-    u = u.select(row_id, "_probe", *[(F.col(f"_{v}_off") + F.col(f"_{v}_in")).alias(v) for v in values])
-    aggs = []
+    u = u.select(row_id, key, "_probe", *carry, *[(F.col(f"_{v}_off") + F.col(f"_{v}_in")).alias(v) for v in values])
+    aggs = [F.max(c).alias(c) for c in carry]
     for name in lookbacks_us:
         for v in values:
             at = F.sum(F.when(F.col("_probe") == "", F.col(v)))
             back = F.sum(F.when(F.col("_probe") == name, F.col(v)))
             aggs.append((at - back).alias(f"{v}_{name}"))
-    return u.groupBy(row_id).agg(*aggs)
+    return u.groupBy(row_id, key).agg(*aggs)

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from podium.plans import cleaning, encoding, folds
+from podium.plans import cleaning, encoding, features, folds
 from support import check_against_reference
 
 JOBS = [
@@ -35,6 +35,17 @@ JOBS = [
     ("standard_scale", encoding.standard_scale, ["member_id"]),
     ("combo_count_encode", encoding.combo_count_encode, ["member_id"]),
     ("description_tfidf", encoding.description_tfidf, ["product_id", "token"]),
+    ("member_activity_aggregates", features.member_activity_aggregates, ["member_id"]),
+    ("action_window_counts", features.action_window_counts, ["member_id"]),
+    ("rfm_scores", features.rfm_scores, ["member_id"]),
+    ("event_lag_features", features.event_lag_features, ["event_id"]),
+    ("rolling_window_features", features.rolling_window_features, ["event_id"]),
+    ("sessionize", features.sessionize, ["member_id", "session_no"]),
+    ("category_affinity", features.category_affinity, ["member_id", "category"]),
+    ("member_price_profile", features.member_price_profile, ["member_id"]),
+    ("time_of_day_profile", features.time_of_day_profile, ["member_id"]),
+    ("member_feature_table", features.member_feature_table, ["member_id"]),
+    ("customer_training_table", features.customer_training_table, ["c_custkey"]),
 ]
 
 
