@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.operators.joins import join_null_safe
+
 DEFAULT_BUCKETS = 4096
 
 
@@ -28,7 +30,7 @@ def with_value_bucket(df: DataFrame, group: Sequence[str], key: Column, buckets:
     """Add ``_b``: the bucket of ``key`` among ``buckets`` equal-width ranges
     spanning the group's own minimum to maximum."""
     rng = df.groupBy(*group).agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    df = df.join(rng, list(group))
+    df = join_null_safe(df, rng, list(group))
     width = F.col("_hi") - F.col("_lo")
     b = F.when(width > 0, F.least(F.floor((key - F.col("_lo")) / width * buckets), F.lit(buckets - 1)))
     return df.withColumn("_b", F.coalesce(b, F.lit(0)).cast("int")).drop("_lo", "_hi")
@@ -54,7 +56,7 @@ def prefix_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column], su
     prior = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*group, "_b", *[
         F.coalesce(F.sum(f"_{s}_tot").over(prior), F.lit(0)).alias(f"_{s}_off") for s in sums])
-    df = df.join(totals, [*group, "_b"])
+    df = join_null_safe(df, totals, [*group, "_b"])
     for s in sums:
         df = df.withColumn(f"{s}_before", F.col(f"_{s}_off") + F.col(f"_{s}_in"))
     drop = ["_b"] + [f"_{s}_in" for s in sums] + [f"_{s}_off" for s in sums]
@@ -73,7 +75,7 @@ def value_counts_below(df: DataFrame, group: Sequence[str], value: str,
     out = out.withColumnRenamed("n_at_before", "n_below")
     if group:
         totals = counts.groupBy(*group).agg(F.sum("n_at").alias("n_total"))
-        return out.join(totals, list(group))
+        return join_null_safe(out, totals, list(group))
     total = counts.agg(F.sum("n_at").alias("n_total"))
     return out.withColumn("_k", F.lit(0)).join(total.withColumn("_k", F.lit(0)), "_k").drop("_k")
 
@@ -87,4 +89,4 @@ def average_rank(df: DataFrame, group: Sequence[str], value: str, out: str = "ra
         *group, value,
         (F.col("n_below") + (F.col("n_at") + 1) / 2.0).alias(out),
         F.col("n_total").alias("n"))
-    return df.join(ranks, [*group, value], "left")
+    return join_null_safe(df, ranks, [*group, value], "left")

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from podium.plans import cleaning, encoding, features, folds
+from podium.plans import cleaning, encoding, evaluation, features, folds
 from support import check_against_reference
 
 JOBS = [
@@ -46,6 +46,15 @@ JOBS = [
     ("time_of_day_profile", features.time_of_day_profile, ["member_id"]),
     ("member_feature_table", features.member_feature_table, ["member_id"]),
     ("customer_training_table", features.customer_training_table, ["c_custkey"]),
+    ("oof_auc_by_run", evaluation.oof_auc_by_run, ["run_id"]),
+    ("fold_metrics", evaluation.fold_metrics, ["run_id", "fold"]),
+    ("classification_metrics", evaluation.classification_metrics, ["run_id"]),
+    ("best_f1_threshold", evaluation.best_f1_threshold, ["run_id"]),
+    ("calibration_bins", evaluation.calibration_bins, ["run_id", "bin"]),
+    ("gain_table", evaluation.gain_table, ["run_id", "decile"]),
+    ("segment_auc", evaluation.segment_auc, ["run_id", "country"]),
+    ("cv_public_agreement", evaluation.cv_public_agreement, ["run_id"]),
+    ("run_coverage_report", evaluation.run_coverage_report, ["run_id"]),
 ]
 
 
