@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from podium.plans import cleaning, encoding, evaluation, features, folds
+from podium.plans import cleaning, encoding, ensemble, evaluation, features, folds, store
 from support import check_against_reference
 
 JOBS = [
@@ -55,6 +55,13 @@ JOBS = [
     ("segment_auc", evaluation.segment_auc, ["run_id", "country"]),
     ("cv_public_agreement", evaluation.cv_public_agreement, ["run_id"]),
     ("run_coverage_report", evaluation.run_coverage_report, ["run_id"]),
+    ("blend_predictions", ensemble.blend_predictions, ["member_id"]),
+    ("rank_average_blend", ensemble.rank_average_blend, ["member_id"]),
+    ("seed_average", ensemble.seed_average, ["model", "feature_set", "member_id"]),
+    ("prediction_correlation", ensemble.prediction_correlation, ["run_a", "run_b"]),
+    ("pseudo_label_selection", ensemble.pseudo_label_selection, ["member_id"]),
+    ("blend_submission", ensemble.blend_submission, ["member_id"]),
+    ("prediction_store_upsert", store.prediction_store_upsert, ["run_id", "member_id"]),
 ]
 
 
