@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from podium.plans import cleaning, encoding, ensemble, evaluation, features, folds, store
+from podium.plans import (cleaning, demand, encoding, ensemble, evaluation, features, folds, leaderboard, recommend,
+                          store)
 from support import check_against_reference
 
 JOBS = [
@@ -62,6 +63,20 @@ JOBS = [
     ("pseudo_label_selection", ensemble.pseudo_label_selection, ["member_id"]),
     ("blend_submission", ensemble.blend_submission, ["member_id"]),
     ("prediction_store_upsert", store.prediction_store_upsert, ["run_id", "member_id"]),
+    ("leaderboard_standings", leaderboard.leaderboard_standings, ["team_id"]),
+    ("final_standings", leaderboard.final_standings, ["team_id"]),
+    ("shakeup_analysis", leaderboard.shakeup_analysis, ["team_id"]),
+    ("team_progress_curve", leaderboard.team_progress_curve, ["team_id", "day"]),
+    ("product_weekly_stats", demand.product_weekly_stats, ["product_id", "week"]),
+    ("daily_product_demand", demand.daily_product_demand, ["product_id", "day"]),
+    ("demand_lag_features", demand.demand_lag_features, ["product_id", "day"]),
+    ("forecast_baseline", demand.forecast_baseline, ["product_id", "day"]),
+    ("forecast_error_metrics", demand.forecast_error_metrics, ["category"]),
+    ("repurchase_candidates", recommend.repurchase_candidates, ["member_id", "rank"]),
+    ("popular_products_week", recommend.popular_products_week, ["rank"]),
+    ("recommend_top12", recommend.recommend_top12, ["member_id", "rank"]),
+    ("map_at_12", recommend.map_at_12, ["n_members"]),
+    ("product_cooccurrence", recommend.product_cooccurrence, ["product_a", "product_b"]),
 ]
 
 
