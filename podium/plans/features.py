@@ -327,3 +327,55 @@ def customer_training_table(spark: SparkSession, base: str) -> DataFrame:
     """Per customer: orders and spend before 2000-01-01, and whether it ordered in the next six months."""
     t = Tables(spark, base)
     return customer_training_table_frame(t.customer, t.orders)
+
+
+# ----------------------------------------------------------------- drift
+
+
+DRIFT_FEATURES = ["income", "age", "tenure_days", "n_events"]
+PSI_FLOOR = 0.0001
+
+
+def feature_drift_psi_frame(table: DataFrame, features: list[str] = DRIFT_FEATURES, bins: int = 10) -> DataFrame:
+    """Population stability index between train and test members per feature.
+
+    Bin edges are train deciles found from value counts and running
+    positions; each feature's nine edges form a short array that every
+    member's value is compared with, so no value list is gathered.
+    """
+    long = table.select("member_id", "split", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])).alias("f"))
+    long = long.select("member_id", "split", "f.feature", "f.value")
+    train = long.filter((F.col("split") == "train") & F.col("value").isNotNull())
+    counts = value_counts_below(train, ["feature"], "value")
+    reach = counts.select("feature", "value", (F.col("n_below") + F.col("n_at")).alias("_le"), "n_total",
+                          F.explode(F.sequence(F.lit(1), F.lit(bins - 1))).alias("k"))
+    edges = reach.filter(F.col("_le") * bins >= F.col("k") * F.col("n_total")) \
+        .groupBy("feature", "k").agg(F.min("value").alias("edge"))
+    # Nine edges per feature.
+    edges = edges.groupBy("feature").agg(F.collect_list("edge").alias("_edges"))
+    binned = long.join(F.broadcast(edges), "feature", "left")
+    b = F.when(F.col("value").isNull(), F.lit(bins)).otherwise(
+        F.size(F.filter(F.coalesce(F.col("_edges"), F.array().cast("array<double>")), lambda e: e < F.col("value"))))
+    binned = binned.withColumn("bin", b)
+    sizes = binned.groupBy("feature", "split").agg(F.count(F.lit(1)).alias("_n"))
+    per = binned.groupBy("feature", "split", "bin").agg(F.count(F.lit(1)).alias("_c"))
+    grid = sizes.select("feature", "split", "_n", F.explode(F.sequence(F.lit(0), F.lit(bins))).alias("bin"))
+    shares = grid.join(per, ["feature", "split", "bin"], "left").select(
+        "feature", "split", "bin", "_n",
+        F.greatest(F.coalesce(F.col("_c"), F.lit(0)) / F.col("_n"), F.lit(0.0)).alias("_s"))
+    shares = shares.withColumn("_s", F.when(F.col("_s") == 0, F.lit(PSI_FLOOR)).otherwise(F.col("_s")))
+    tr = shares.filter(F.col("split") == "train").select("feature", "bin", F.col("_s").alias("s_train"),
+                                                          F.col("_n").alias("n_train"))
+    te = shares.filter(F.col("split") == "test").select("feature", "bin", F.col("_s").alias("s_test"),
+                                                         F.col("_n").alias("n_test"))
+    j = tr.join(te, ["feature", "bin"])
+    term = (F.col("s_test") - F.col("s_train")) * F.log(F.col("s_test") / F.col("s_train"))
+    return j.groupBy("feature").agg(F.first("n_train").alias("n_train"), F.first("n_test").alias("n_test"),
+                                    F.sum(term).alias("psi"))
+
+
+def feature_drift_psi(spark: SparkSession, base: str) -> DataFrame:
+    """Population stability index of income, age, tenure and activity between train and test."""
+    t = Tables(spark, base)
+    return feature_drift_psi_frame(member_feature_table_frame(t.members, t.activity))

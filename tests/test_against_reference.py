@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from podium.sources import ingest
 from podium.plans import (cleaning, demand, encoding, ensemble, evaluation, features, folds, leaderboard, recommend,
                           store)
 from support import check_against_reference
@@ -77,6 +78,9 @@ JOBS = [
     ("recommend_top12", recommend.recommend_top12, ["member_id", "rank"]),
     ("map_at_12", recommend.map_at_12, ["n_members"]),
     ("product_cooccurrence", recommend.product_cooccurrence, ["product_a", "product_b"]),
+    ("feature_drift_psi", features.feature_drift_psi, ["feature"]),
+    ("ingest_activity", ingest.ingest_activity, ["event_id"]),
+    ("ingest_members", ingest.ingest_members, ["member_id"]),
 ]
 
 
