@@ -174,8 +174,8 @@ def approx_auc(spark: SparkSession, base: str) -> DataFrame:
     return approx_auc_frame(t.preds, t.members)
 
 
-BOOTSTRAP_BINS = 1 << 16
-BOOTSTRAP_RESAMPLES = 400
+BOOTSTRAP_BINS = 1 << 14
+BOOTSTRAP_RESAMPLES = 2000
 
 
 def _bootstrap_group(resamples: int, seed: int):
