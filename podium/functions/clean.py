@@ -21,9 +21,14 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters counted as white space when trimming: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip(c) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.btrim(col(c), F.lit(WHITESPACE))
 
 
 def norm_text(c) -> Column:

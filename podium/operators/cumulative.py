@@ -16,8 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.joins import join_null_safe
+from podium.session import materialize
 
 DEFAULT_BUCKETS = 4096
+# Up to this many rows the running sums take one ordinary window per group:
+# a bounded amount of work for a single task.
+SMALL_ORDER_ROWS = 250_000
 
 
 def _group_cols(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -46,9 +50,14 @@ def prefix_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column], su
     ``order`` key are not distinguished: give each a unique key first, or
     aggregate ties away. With ``inclusive`` the row itself is counted too.
     """
+    frame_end = Window.currentRow if inclusive else -1
+    df = materialize(df)
+    if df.limit(SMALL_ORDER_ROWS + 1).count() <= SMALL_ORDER_ROWS:
+        w = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(*order) \
+            .rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.select("*", *[F.coalesce(F.sum(s).over(w), F.lit(0)).alias(f"{s}_before") for s in sums])
     df, group = _group_cols(df, group)
     df = with_value_bucket(df, group, bucket_key, buckets)
-    frame_end = Window.currentRow if inclusive else -1
     inb = Window.partitionBy(*group, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     for s in sums:
         df = df.withColumn(f"_{s}_in", F.coalesce(F.sum(s).over(inb), F.lit(0)))

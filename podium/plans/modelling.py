@@ -62,7 +62,7 @@ def model_inputs(table: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def logistic() -> LogisticRegression:
-    return LogisticRegression(maxIter=100, regParam=1e-3, elasticNetParam=0.0)
+    return LogisticRegression(maxIter=50, tol=1e-5, regParam=1e-3, elasticNetParam=0.0)
 
 
 def cross_fitted_predictions(table: DataFrame, feats: list[str], label: str, n_folds: int = N_FOLDS,
@@ -137,7 +137,7 @@ def cv_train_predict(spark: SparkSession, base: str) -> DataFrame:
     out_dir = new_output_dir(spark, "cv_train_predict")
     preds = cv_train_predict_frame(feature_table(spark, base))
     written = write_predictions(spark, preds, CV_RUN_ID, f"{out_dir}/preds")
-    record_run(spark, CV_RUN_ID, "logreg", {"regParam": 1e-3, "maxIter": 100}, N_FOLDS, "member_feature_table",
+    record_run(spark, CV_RUN_ID, "logreg", {"regParam": 1e-3, "maxIter": 50}, N_FOLDS, "member_feature_table",
                f"{out_dir}/runs")
     return written.join(preds.select("member_id", "split"), "member_id").select("member_id", "split", "fold", "pred")
 
@@ -188,7 +188,7 @@ def kmeans_member_segments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def gbdt() -> GBTClassifier:
-    return GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.1, seed=SEED)
+    return GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=SEED)
 
 
 def gbdt_feature_importance_frame(spark: SparkSession, table: DataFrame) -> DataFrame:
@@ -314,7 +314,7 @@ def hyperparameter_search_frame(spark: SparkSession, table: DataFrame, grid: lis
     parts = []
     for s, params in enumerate(grid):
         for f in range(N_FOLDS):
-            model = LogisticRegression(maxIter=100, **params).fit(data.filter(F.col("fold") != f))
+            model = LogisticRegression(maxIter=50, tol=1e-5, **params).fit(data.filter(F.col("fold") != f))
             parts.append(model.transform(data.filter(F.col("fold") == f)).select(
                 F.lit(s).alias("setting"), F.lit(f).alias("fold"),
                 vector_to_array("probability")[1].alias("pred"), F.col("label").alias("target")))
