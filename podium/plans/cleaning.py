@@ -52,21 +52,32 @@ def late_event_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_reference_report_frame(activity: DataFrame, members: DataFrame, products: DataFrame) -> DataFrame:
+    """Null and unknown references, with the distinct offending ids.
+
+    The distinct counts avoid expanding every event: rows are first grouped
+    by the offending ids, which are null for all valid references, so
+    nearly all events fall into one group and combine before the shuffle;
+    the distinct ids are then counted on that small grouped table.
+    """
     ev = first_arrivals(activity, ["member_id", "product_id"])
     ev = ev.join(members.select("member_id", F.lit(True).alias("_m_known")), "member_id", "left")
     ev = ev.join(catalog(products).withColumn("_p_known", F.lit(True)), "product_id", "left")
     unknown_member = F.col("member_id").isNotNull() & F.col("_m_known").isNull()
     unknown_product = F.col("product_id").isNotNull() & F.col("_p_known").isNull()
-    wide = ev.agg(
-        F.count_if(F.col("member_id").isNull()).alias("n_null"),
-        F.count_if(unknown_member).alias("n_um"),
-        F.count_distinct(F.when(unknown_member, F.col("member_id"))).alias("d_um"),
-        F.count_if(unknown_product).alias("n_up"),
-        F.count_distinct(F.when(unknown_product, F.col("product_id"))).alias("d_up"))
+    keyed = ev.select(F.when(unknown_member, F.col("member_id")).alias("_um"),
+                      F.when(unknown_product, F.col("product_id")).alias("_up"),
+                      F.col("member_id").isNull().cast("long").alias("_null"))
+    groups = keyed.groupBy("_um", "_up").agg(F.sum("_null").alias("_null"), F.count(F.lit(1)).alias("_n"))
+    wide = groups.agg(
+        F.sum("_null").alias("n_null"),
+        F.sum(F.when(F.col("_um").isNotNull(), F.col("_n")).otherwise(0)).alias("n_um"),
+        F.count_distinct("_um").alias("d_um"),
+        F.sum(F.when(F.col("_up").isNotNull(), F.col("_n")).otherwise(0)).alias("n_up"),
+        F.count_distinct("_up").alias("d_up"))
     rows = [("member_null", "n_null", None), ("member_unknown", "n_um", "d_um"), ("product_unknown", "n_up", "d_up")]
     return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(name).alias("check"), F.col(n).alias("n_events"),
-                 (F.col(d) if d else F.lit(0).cast("bigint")).alias("n_distinct_ids"))
+        F.struct(F.lit(name).alias("check"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("n_events"),
+                 (F.col(d) if d else F.lit(0)).cast("bigint").alias("n_distinct_ids"))
         for name, n, d in rows])))
 
 

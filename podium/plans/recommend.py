@@ -141,7 +141,8 @@ MIN_BUYERS = 5
 
 
 def similar_products_approx_frame(activity: DataFrame, min_similarity: float = 0.5, bands: int = MINHASH_BANDS,
-                                  rows: int = MINHASH_ROWS, min_buyers: int = MIN_BUYERS) -> DataFrame:
+                                  rows: int = MINHASH_ROWS, min_buyers: int = MIN_BUYERS,
+                                  min_estimate: float = 0.2) -> DataFrame:
     """Product pairs with similar buyer sets, found by MinHash banding.
 
     Signatures are per-product minima of seeded hashes of the buyers, an
@@ -165,6 +166,14 @@ def similar_products_approx_frame(activity: DataFrame, min_similarity: float = 0
     cand = keyed.select(F.col("product_id").alias("product_a"), "band", "key") \
         .join(keyed.select(F.col("product_id").alias("product_b"), "band", "key"), ["band", "key"]) \
         .filter(F.col("product_a") < F.col("product_b")).select("product_a", "product_b").distinct()
+    # Skip the exact check for candidates whose signatures agree on under a
+    # fifth of the hashes: with this many hashes their similarity is below
+    # 0.3 except with negligible probability, and such pairs are never listed.
+    sig_a = sig.select(F.col("product_id").alias("product_a"), *[F.col(f"h{i}").alias(f"a{i}") for i in range(n_hash)])
+    sig_b = sig.select(F.col("product_id").alias("product_b"), *[F.col(f"h{i}").alias(f"b{i}") for i in range(n_hash)])
+    agree = sum((F.col(f"a{i}") == F.col(f"b{i}")).cast("int") for i in range(n_hash)) / float(n_hash)
+    cand = cand.join(sig_a, "product_a").join(sig_b, "product_b") \
+        .filter(agree >= min_estimate).select("product_a", "product_b")
     inter = cand.join(b.select(F.col("product_id").alias("product_a"), "member_id"), "product_a") \
         .join(b.select(F.col("product_id").alias("product_b"), "member_id"), ["product_b", "member_id"]) \
         .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_inter"))

@@ -53,8 +53,9 @@ class PredictionStore:
         versions = self._versions()
         nxt = (versions[-1] + 1) if versions else 1
         merged = latest_predictions(self.current().unionByName(upload.select(*STORE_COLUMNS)))
-        # Partitioned by run so a reader of one run scans only its files.
-        merged.repartition("run_id").write.mode("error").parquet(self._version_path(nxt))
+        # Sorted within each file by run so that a reader of one run skips
+        # the row groups of the others (no extra shuffle).
+        merged.sortWithinPartitions("run_id", "member_id").write.mode("error").parquet(self._version_path(nxt))
         return self.current()
 
 
