@@ -41,7 +41,8 @@ def with_value_bucket(df: DataFrame, group: Sequence[str], key: Column, buckets:
 
 
 def prefix_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column], sums: Sequence[str],
-                bucket_key: Column, buckets: int = DEFAULT_BUCKETS, inclusive: bool = False) -> DataFrame:
+                bucket_key: Column, buckets: int = DEFAULT_BUCKETS, inclusive: bool = False,
+                max_rows: int | None = None) -> DataFrame:
     """Add ``<s>_before`` for each column in ``sums``: its total over the rows
     of the same group that come before this row in ``order``.
 
@@ -49,10 +50,16 @@ def prefix_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column], su
     ``order`` (normally the leading order column). Rows sharing the whole
     ``order`` key are not distinguished: give each a unique key first, or
     aggregate ties away. With ``inclusive`` the row itself is counted too.
+    ``max_rows``, when the caller knows a bound on the rows of ``df``, saves
+    the size check.
     """
     frame_end = Window.currentRow if inclusive else -1
-    df = materialize(df)
-    if df.limit(SMALL_ORDER_ROWS + 1).count() <= SMALL_ORDER_ROWS:
+    if max_rows is not None and max_rows <= SMALL_ORDER_ROWS:
+        small = True
+    else:
+        df = materialize(df)
+        small = df.limit(SMALL_ORDER_ROWS + 1).count() <= SMALL_ORDER_ROWS
+    if small:
         w = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(*order) \
             .rowsBetween(Window.unboundedPreceding, frame_end)
         return df.select("*", *[F.coalesce(F.sum(s).over(w), F.lit(0)).alias(f"{s}_before") for s in sums])
