@@ -159,8 +159,9 @@ def similar_products_approx_frame(activity: DataFrame, min_similarity: float = 0
     n_hash = bands * rows
     sig = b.groupBy("product_id").agg(*[F.min(F.xxhash64(F.col("member_id"), F.lit(i))).alias(f"h{i}")
                                         for i in range(n_hash)])
+    sig = sig.select("product_id", F.array(*[F.col(f"h{i}") for i in range(n_hash)]).alias("sig"))
     band_keys = F.array(*[F.struct(F.lit(j).alias("band"),
-                                   F.xxhash64(*[F.col(f"h{j * rows + r}") for r in range(rows)]).alias("key"))
+                                   F.xxhash64(F.slice(F.col("sig"), j * rows + 1, rows)).alias("key"))
                           for j in range(bands)])
     keyed = sig.select("product_id", F.explode(band_keys).alias("k")).select("product_id", "k.band", "k.key")
     cand = keyed.select(F.col("product_id").alias("product_a"), "band", "key") \
@@ -169,11 +170,12 @@ def similar_products_approx_frame(activity: DataFrame, min_similarity: float = 0
     # Skip the exact check for candidates whose signatures agree on under a
     # fifth of the hashes: with this many hashes their similarity is below
     # 0.3 except with negligible probability, and such pairs are never listed.
-    sig_a = sig.select(F.col("product_id").alias("product_a"), *[F.col(f"h{i}").alias(f"a{i}") for i in range(n_hash)])
-    sig_b = sig.select(F.col("product_id").alias("product_b"), *[F.col(f"h{i}").alias(f"b{i}") for i in range(n_hash)])
-    agree = sum((F.col(f"a{i}") == F.col(f"b{i}")).cast("int") for i in range(n_hash)) / float(n_hash)
-    cand = cand.join(sig_a, "product_a").join(sig_b, "product_b") \
-        .filter(agree >= min_estimate).select("product_a", "product_b")
+    same = F.zip_with(F.col("sig_a"), F.col("sig_b"), lambda x, y: (x == y).cast("int"))
+    agree = F.aggregate(same, F.lit(0), lambda acc, v: acc + v) / float(n_hash)
+    if min_estimate > 0:
+        cand = cand.join(sig.select(F.col("product_id").alias("product_a"), F.col("sig").alias("sig_a")), "product_a") \
+            .join(sig.select(F.col("product_id").alias("product_b"), F.col("sig").alias("sig_b")), "product_b") \
+            .filter(agree >= min_estimate).select("product_a", "product_b")
     inter = cand.join(b.select(F.col("product_id").alias("product_a"), "member_id"), "product_a") \
         .join(b.select(F.col("product_id").alias("product_b"), "member_id"), ["product_b", "member_id"]) \
         .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_inter"))
