@@ -1,7 +1,7 @@
 """Declared schemas and readers for the contest tables.
 
 Every table is read with its declared schema, so no job pays for schema
-inference and a file that drifts from the contract fails loudly instead of
+inference and a file that drifts from the declared layout fails loudly instead of
 silently changing types. Readers return lazy DataFrames: the scan only reads
 the columns and row groups the rest of the plan asks for.
 """
