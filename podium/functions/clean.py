@@ -63,18 +63,28 @@ def age(c="birth_year") -> Column:
 
 
 def micros(c) -> Column:
-    """Microseconds since 1970 of a ``timestamp_ntz`` column, free of time zones."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), col(c))
+    """Microseconds since 1970 of a ``timestamp_ntz`` column.
+
+    Built from the calendar fields (days since 1970, then hour, minute and
+    seconds with their fraction), which for ``timestamp_ntz`` never depend on
+    the session time zone, so daylight-saving changes cannot shift it.
+    """
+    t = col(c)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01")).cast("long")
+    secs = F.expr("date_part('SECOND', {})".format(c)) if isinstance(c, str) else F.date_part(F.lit("SECOND"), t)
+    frac_us = (secs * F.lit(1_000_000)).cast("long")
+    return (days * F.lit(86_400_000_000) + F.hour(t).cast("long") * F.lit(3_600_000_000)
+            + F.minute(t).cast("long") * F.lit(60_000_000) + frac_us)
 
 
 def seconds_between(start, end) -> Column:
     """``end - start`` in seconds with microsecond precision."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(1_000_000.0)
+    return (micros(end) - micros(start)) / F.lit(1_000_000.0)
 
 
 def days_between(start, end) -> Column:
     """``end - start`` in days (fractional)."""
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(86_400_000_000.0)
+    return (micros(end) - micros(start)) / F.lit(86_400_000_000.0)
 
 
 def ts_literal(text: str) -> Column:

@@ -89,3 +89,22 @@ JOBS = [
 def test_job_matches_reference(spark, data_root, folder, name, job, keys):
     base = os.path.join(data_root, folder)
     check_against_reference(job(spark, base), base, name, keys, rtol=1e-9, atol=1e-9)
+
+
+ZONE_JOBS = [
+    ("rolling_window_features", features.rolling_window_features, ["event_id"]),
+    ("member_feature_table", features.member_feature_table, ["member_id"]),
+    ("event_lag_features", features.event_lag_features, ["event_id"]),
+    ("team_progress_curve", leaderboard.team_progress_curve, ["team_id", "day"]),
+]
+
+
+@pytest.mark.parametrize("name,job,keys", ZONE_JOBS, ids=[j[0] for j in ZONE_JOBS])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, name, job, keys):
+    base = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        check_against_reference(job(spark, base), base, name, keys)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
