@@ -47,15 +47,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is taken from ``spark.checkpoint.dir``, which on a cluster names a
-    folder every executor can reach. Only when the setting is absent, as in a
-    local test session, a fresh local folder is made and registered.
+    It is taken from ``spark.checkpoint.dir`` (or a checkpoint folder already
+    set on the context), which on a cluster names a folder every executor can
+    reach. Only when neither is set, as in a local test session, a fresh local
+    folder is made and registered as the checkpoint folder.
     """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        current = sc.getCheckpointDir()
+        if current:
+            # The context keeps checkpoints in a run folder below the one it
+            # was given; tables go next to that folder.
+            parent = current.rsplit("/", 1)[0]
+            return parent[len("file:"):] if parent.startswith("file:") else parent
         path = tempfile.mkdtemp(prefix="podium-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 
