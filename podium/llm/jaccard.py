@@ -120,17 +120,16 @@ def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
     """
     member = shared.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     torn = member.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    open_ids = member.join(torn, "signature").select("id", "group").distinct()
-    rows = materialize(sets.join(open_ids, "id").select("id", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("count"))
+    open_ids = materialize(member.join(torn, "signature").select("id", "group").distinct())
+    rows = sets.join(open_ids, "id").select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     # A shingle that only one set has comes before all others and pairs nothing.
-    common = rows.join(counts.filter("count > 1"), "shingle")
+    common = rows.withColumn("count", F.count("*").over(Window.partitionBy("shingle"))).filter("count > 1")
     order = Window.partitionBy("id").orderBy("count", "shingle")
     alone = F.col("n") - F.count("*").over(Window.partitionBy("id"))
     placed = common.withColumn("behind", F.col("n") - alone - F.row_number().over(order) + 1)
     # The smallest partner has p percent of the size, which bounds o from below.
     least = F.ceil(percent * (F.col("n") + F.ceil(F.col("n") * percent / 100)) / (100 + percent))
-    placed = materialize(placed.filter(F.col("behind") >= least).select("id", "group", "n", "shingle", "behind"))
+    placed = materialize(placed.filter(F.col("behind") >= least).select("id", "n", "shingle", "behind").join(open_ids, "id"))
     side = lambda name: placed.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in ("id", "group", "n", "behind")])
     needed = F.ceil(percent * (F.col("a_n") + F.col("b_n")) / (100 + percent))
     return (side("a").join(side("b"), "shingle")
