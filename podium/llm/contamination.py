@@ -40,6 +40,11 @@ def _keys(minima: np.ndarray, function: int, level: int) -> np.ndarray:
     return minima ^ _SALTS[function, level]
 
 
+def fold_case(text: bytes | None) -> bytes:
+    """A text in lower case, letters beyond A-Z included."""
+    return (text or b"").decode("utf-8", "replace").lower().encode()
+
+
 def _bits(keys: np.ndarray) -> np.ndarray:
     """The filter's bit for each key."""
     return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(FILTER_BITS)
@@ -49,7 +54,7 @@ def describe_items(texts: list[bytes | None]) -> tuple[list, list, list, list]:
     """The columns of ``ITEM``; level L holds items of up to 2**L shingles."""
     sizes, levels, keys, sets = [], [], [], []
     for t in texts:
-        words = hash_words([t or b""], lower=True).hashes
+        words = hash_words([fold_case(t)], lower=False).hashes
         own = np.unique(shingles(words, SHINGLE_WORDS)) if len(words) >= SHINGLE_WORDS else words[:0]
         level = max(0, int(len(words) - SHINGLE_WORDS).bit_length()) if len(own) else -1
         sizes.append(len(own))
@@ -61,7 +66,7 @@ def describe_items(texts: list[bytes | None]) -> tuple[list, list, list, list]:
 
 def _find_windows(texts: list[bytes], levels: list[int], wanted: np.ndarray) -> list[list[dict]]:
     """For each text the windows that may hold an item."""
-    words = hash_words(texts, lower=True)
+    words = hash_words([fold_case(t) for t in texts], lower=False)
     counts = np.maximum(np.diff(words.offsets) - SHINGLE_WORDS + 1, 0)
     out: list[list[dict]] = [[] for _ in texts]
     if not counts.any():
@@ -110,7 +115,7 @@ def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_i
     ``containment``, the largest share of the item's five-word shingles that
     one stretch of the document has.
 
-    Letter case of A-Z and white space don't matter. Items and documents of
+    Letter case and white space don't matter. Items and documents of
     fewer than five words, null or empty texts are never found. A repeated id
     gives its pair once.
     """
