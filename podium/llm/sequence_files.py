@@ -33,6 +33,7 @@ SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 #: A task remembers the ids of at most about this many words.
 CACHED_WORDS = 1_500_000
+_MARKS = tuple(",.;:!?")
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -61,13 +62,15 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         text = [w.decode("utf-8", "replace") for w in words]
-        # Words of letters alone have one last token each, so they can share a call.
-        plain = [i for i, t in enumerate(text) if t.isalpha()]
-        other = [i for i, t in enumerate(text) if not t.isalpha()]
+        # Letters alone end in one last token, letters and a mark in two, so such words can share a call.
+        last = [1 if t.isalpha() else 2 if t[-1:] in _MARKS and t[:-1].isalpha() else 0 for t in text]
+        plain, other = [i for i, n in enumerate(last) if n], [i for i, n in enumerate(last) if not n]
         joined = [" ".join([text[i] for i in plain[a:a + 1000]]) for a in range(0, len(plain), 1000)]
         ids = np.fromiter(chain.from_iterable(self._encode(joined)), np.int32)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(plain):  # a letter may become several when lower-cased
+        ends, of_word = np.flatnonzero(self.ends_word[ids]) + 1, np.cumsum([last[i] for i in plain], dtype=np.int64)
+        if len(ends) == (of_word[-1] if len(plain) else 0):
+            ends = ends[of_word - 1]
+        else:  # a letter may become several when lower-cased
             other, plain = [*plain, *other], []
             ids, ends = ids[:0], ends[:0]
         rest = self._encode([text[i] for i in other])
@@ -106,9 +109,11 @@ def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
 class SequenceWriter:
     """Writes a stream of ids as batches of equal-length sequences."""
 
-    def __init__(self, sink, length: int):
+    def __init__(self, sink, length: int, most: int):
+        """``most`` is the greatest id; ids take two bytes where it allows that."""
         self.length, self.room = length, length * BATCH_SEQUENCES
-        self.schema = pa.schema([("token_ids", pa.list_(pa.int32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.kind = np.uint16 if most < 2**16 else np.uint32
+        self.schema = pa.schema([("token_ids", pa.list_(pa.from_numpy_dtype(self.kind), length)), ("mask", pa.list_(pa.bool_(), length))])
         self.file = pa.ipc.new_file(sink, self.schema)
         self.waiting: list[np.ndarray] = []
         self.n = 0
@@ -124,8 +129,8 @@ class SequenceWriter:
             self.waiting, self.n = [ids[whole:]], len(ids) - whole
 
     def _batch(self, ids: np.ndarray, filled: int) -> None:
-        mask = (np.arange(len(ids)) < filled).astype(np.uint8)
-        arrays = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids.astype(np.int32), mask)]
+        mask = np.arange(len(ids)) < filled
+        arrays = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids.astype(self.kind), mask)]
         self.file.write_batch(pa.RecordBatch.from_arrays(arrays, schema=self.schema))
 
     def close(self) -> None:
@@ -161,7 +166,7 @@ def write_sequences(docs: DataFrame, tokenizer: str, folder: str, end_id: int, d
         n_docs = n_tokens = 0
         with system.open_output_stream(f"{base}/{name}.sequences.arrow") as sink, \
                 system.open_output_stream(f"{base}/{name}.documents.arrow") as index_sink:
-            writer, index = SequenceWriter(sink, length), pa.ipc.new_file(index_sink, DOCUMENTS)
+            writer, index = SequenceWriter(sink, length, max(end_id, len(encoder.ends_word) - 1)), pa.ipc.new_file(index_sink, DOCUMENTS)
             for batch in chain([first], batches):
                 texts = [t or b"" for t in batch.column(1).to_pylist()]
                 for begin, end in chunks(texts):
@@ -188,10 +193,11 @@ def _open(path: str) -> pa.ipc.RecordBatchFileReader:
 
 
 def read_sequence(file: str, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and mask of one sequence, without reading the others."""
+    """Ids (a view of the mapped file) and mask of one sequence, without reading the others."""
     reader = _open(f"{file}.sequences.arrow")
     batch = reader.get_batch(number // BATCH_SEQUENCES)
-    return tuple(batch.column(c)[number % BATCH_SEQUENCES].values.to_numpy() for c in ("token_ids", "mask"))
+    ids, mask = (batch.column(c)[number % BATCH_SEQUENCES].values for c in ("token_ids", "mask"))
+    return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
 
 
 def read_documents(files: DataFrame) -> DataFrame:
@@ -203,7 +209,7 @@ def read_documents(files: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
             sequences, index = _open(f"{row['file']}.sequences.arrow"), _open(f"{row['file']}.documents.arrow")
-            ids, at, number = np.zeros(0, np.int32), 0, 0  # ids from place `at` on
+            ids, at, number = np.zeros(0, np.uint16), 0, 0  # ids from place `at` on
             for batch in map(index.get_batch, range(index.num_record_batches)):
                 starts, counts = batch.column("start").to_numpy(), batch.column("n_tokens").to_numpy()
                 sums = []
@@ -215,7 +221,7 @@ def read_documents(files: DataFrame) -> DataFrame:
                             ids = sequences.get_batch(number).column("token_ids").flatten().to_numpy()
                             number += 1
                         piece = ids[start - at:start - at + count]
-                        crc = zlib.crc32(piece.astype("<u4", copy=False), crc)
+                        crc = zlib.crc32(piece.astype("<u4"), crc)
                         start, count = start + len(piece), count - len(piece)
                     sums.append(crc)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(starts + row["before"]), batch.column("n_tokens"),

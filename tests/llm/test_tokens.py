@@ -53,7 +53,7 @@ def test_sequence_files_read_back(spark, docs, vocabularies, tmp_path):
     for f in sorted(files.collect(), key=lambda r: r.part):
         for number in range(-(-f.n_tokens // 16)):
             ids, mask = sequence_files.read_sequence(f.file, number)
-            found += ids[mask == 1].tolist()
+            found += ids[mask].tolist()
     assert found == np.concatenate(want).tolist()
 
 
