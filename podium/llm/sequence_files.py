@@ -33,7 +33,8 @@ SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 #: A task remembers the ids of at most about this many words.
 CACHED_WORDS = 1_500_000
-_MARKS = tuple(",.;:!?")
+#: Marks that often stand right behind a word.
+_MARKS = (b",", b".", b";", b":", b"!", b"?")
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -60,25 +61,36 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _remember(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.begins), len(self.begins) + len(words))))
+        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _learn(self, words: set[bytes]) -> None:
+        # A mark behind letters is a token of its own, so it needs no new call.
+        marked = [w for w in words if w[-1:] in _MARKS and w[:-1].decode("utf-8", "replace").isalpha()]
+        parts = [part for w in marked for part in (w[:-1], w[-1:])]
+        self._tokenize(list((words.difference(marked) | set(parts)).difference(self.known)))
+        if marked:
+            numbers = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+            ids, ends = take_runs(self.ids, self.begins, self.lengths, numbers)
+            self._remember(marked, ids, np.diff(ends[::2]))
+
+    def _tokenize(self, words: list[bytes]) -> None:
         text = [w.decode("utf-8", "replace") for w in words]
-        # Letters alone end in one last token, letters and a mark in two, so such words can share a call.
-        last = [1 if t.isalpha() else 2 if t[-1:] in _MARKS and t[:-1].isalpha() else 0 for t in text]
-        plain, other = [i for i, n in enumerate(last) if n], [i for i, n in enumerate(last) if not n]
+        # Words of letters alone have one last token each, so they can share a call.
+        plain = [i for i, t in enumerate(text) if t.isalpha()]
+        other = [i for i, t in enumerate(text) if not t.isalpha()]
         joined = [" ".join([text[i] for i in plain[a:a + 1000]]) for a in range(0, len(plain), 1000)]
         ids = np.fromiter(chain.from_iterable(self._encode(joined)), np.int32)
-        ends, of_word = np.flatnonzero(self.ends_word[ids]) + 1, np.cumsum([last[i] for i in plain], dtype=np.int64)
-        if len(ends) == (of_word[-1] if len(plain) else 0):
-            ends = ends[of_word - 1]
-        else:  # a letter may become several when lower-cased
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(plain):  # a letter may become several when lower-cased
             other, plain = [*plain, *other], []
             ids, ends = ids[:0], ends[:0]
         rest = self._encode([text[i] for i in other])
         lengths = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, rest), np.int64, len(rest))])
-        self.known.update(zip([words[i] for i in plain + other], range(len(self.begins), len(self.begins) + len(words))))
-        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids, np.fromiter(chain.from_iterable(rest), np.int32)])
+        self._remember([words[i] for i in plain + other], np.concatenate([ids, np.fromiter(chain.from_iterable(rest), np.int32)]), lengths)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where those of each text end."""
@@ -89,7 +101,7 @@ class WordEncoder:
             self._forget()
         fresh = set(words).difference(self.known)
         if fresh:
-            self._learn(list(fresh))
+            self._learn(fresh)
         numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         ids, ends = take_runs(self.ids, self.begins, self.lengths, numbers)
         return ids, ends[list(accumulate(map(len, split)))]
