@@ -29,6 +29,10 @@ MAX_SYMBOL_PERCENT, MAX_DUP_LINE_PERCENT = 10, 30
 #: Hosts with a shrunk failure rate up to TRUSTED keep their doubtful
 #: documents; hosts above REJECTED lose all documents.
 TRUSTED, REJECTED = 0.02, 0.9
+#: Greatest weight of the prior, in documents.
+MAX_PRIOR = 1000.0
+#: Tasks that a host's documents are dealt to for the join with its verdict.
+HOST_PARTS = 32
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -110,10 +114,6 @@ def host_rates(measured: DataFrame, host: str) -> DataFrame:
         host, "n", "n_failed", ((F.col("n_failed") + F.col("mean") * F.col("weight")) / (n + F.col("weight"))).alias("rate"))
 
 
-#: Greatest weight of the prior, in documents.
-MAX_PRIOR = 1000.0
-
-
 def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """Measures and verdict of each document.
 
@@ -128,10 +128,13 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
     measured = (measured.withColumn("base_failed", base_failed()).withColumn("doubtful", doubtful())
                 .withColumn("failed", F.col("base_failed") | F.col("doubtful")))
     measured = materialize(measured)
-    rates = host_rates(measured, host).select(F.col(host).alias("_host"), F.col("rate").alias("host_rate"))
+    # One host may have a large part of all documents, so each is dealt to several tasks.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("_part")
+    rates = host_rates(measured, host).select(F.col(host).alias("_host"), F.col("rate").alias("host_rate"), parts)
     rejected = F.coalesce(F.col("host_rate") > REJECTED, F.lit(False))
     trusted = F.coalesce(F.col("host_rate") <= TRUSTED, F.lit(False))
-    return (measured.join(rates, F.col(host) == F.col("_host"), "left").drop("_host", "failed")
+    own_part = F.pmod(F.xxhash64(doc_id), F.lit(HOST_PARTS)) == F.col("_part")
+    return (measured.join(rates, (F.col(host) == F.col("_host")) & own_part, "left").drop("_host", "_part", "failed")
             .withColumn("kept", ~F.col("base_failed") & ~rejected & (~F.col("doubtful") | trusted)))
 
 
