@@ -120,6 +120,10 @@ def sample_windows(docs: DataFrame, doc_id: str, text: str, lang: str, most: int
     labelled = docs.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     first = F.pmod(draw, F.greatest(F.length(text) - WINDOW, F.lit(1))).cast("int") + 1
     piece = F.col(text).substr(first, F.lit(WINDOW)).cast("binary")
+    # Most rows of a frequent language are left out by their draw before any are ranked.
+    counts = docs.groupBy(lang).agg(F.count("*").alias("_n"))
+    odds = F.pmod(draw, F.lit(1_000_000)) * F.col("_n") < 1_000_000 * (2.0 * most + 100)
+    labelled = labelled.join(F.broadcast(counts), lang).filter(odds)  # a row for each language
     ranked = labelled.select(F.col(lang).alias("lang"), piece.alias("piece"), draw.alias("draw")).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     return ranked.filter(F.col("rank") <= most).select("lang", "piece")
