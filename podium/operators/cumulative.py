@@ -2,10 +2,10 @@
 
 A plain ``Window.partitionBy(g).orderBy(v)`` sends every row of a group to a
 single task; with a handful of groups (runs, classes, or the whole table)
-that is one task per group at any data size. These helpers cut the order
-axis into value buckets instead: running sums are taken inside each
-(group, bucket) partition in parallel, and each bucket adds the total of the
-buckets before it, read from a small per-bucket summary.
+that is one task per group at any data size. These helpers cut the rows into
+ranges of about equal size instead: running sums are taken inside each
+(group, range) partition in parallel, and each range adds the total of the
+ranges before it, read from a small per-range summary.
 """
 
 from __future__ import annotations
@@ -18,76 +18,41 @@ from pyspark.sql import functions as F
 from podium.operators.joins import join_null_safe
 from podium.session import materialize
 
-DEFAULT_BUCKETS = 4096
-# Up to this many rows the running sums take one ordinary window per group:
-# a bounded amount of work for a single task.
-SMALL_ORDER_ROWS = 250_000
-
-
-def _group_cols(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if group:
-        return df, list(group)
-    return df.withColumn("_g", F.lit(0)), ["_g"]
-
-
-def with_value_bucket(df: DataFrame, group: Sequence[str], key: Column, buckets: int) -> DataFrame:
-    """Add ``_b``: the bucket of ``key`` among ``buckets`` equal-width ranges
-    spanning the group's own minimum to maximum."""
-    rng = df.groupBy(*group).agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    df = join_null_safe(df, rng, list(group))
-    width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(F.floor((key - F.col("_lo")) / width * buckets), F.lit(buckets - 1)))
-    return df.withColumn("_b", F.coalesce(b, F.lit(0)).cast("int")).drop("_lo", "_hi")
-
 
 def prefix_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column], sums: Sequence[str],
-                bucket_key: Column, buckets: int = DEFAULT_BUCKETS, inclusive: bool = False,
-                max_rows: int | None = None) -> DataFrame:
+                ranges: int | None = None, inclusive: bool = False) -> DataFrame:
     """Add ``<s>_before`` for each column in ``sums``: its total over the rows
     of the same group that come before this row in ``order``.
 
-    ``bucket_key`` must be a numeric expression that never decreases along
-    ``order`` (normally the leading order column). Rows sharing the whole
-    ``order`` key are not distinguished: give each a unique key first, or
-    aggregate ties away. With ``inclusive`` the row itself is counted too.
-    ``max_rows``, when the caller knows a bound on the rows of ``df``, saves
-    the size check.
+    Rows sharing the whole ``order`` key are not distinguished: give each a
+    unique key first, or aggregate ties away. With ``inclusive`` the row
+    itself is counted too. ``ranges`` defaults to the number of shuffle
+    partitions; Spark samples the keys, so outliers don't unbalance them.
     """
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartitionByRange(ranges, *[F.col(g) for g in group], *order)
+    # Written once: dealing the rows out again might draw other ranges.
+    df = materialize(dealt.withColumn("_b", F.spark_partition_id()))
+    keys = [*group, "_b"]
     frame_end = Window.currentRow if inclusive else -1
-    if max_rows is not None and max_rows <= SMALL_ORDER_ROWS:
-        small = True
-    else:
-        df = materialize(df)
-        small = df.limit(SMALL_ORDER_ROWS + 1).count() <= SMALL_ORDER_ROWS
-    if small:
-        w = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(*order) \
-            .rowsBetween(Window.unboundedPreceding, frame_end)
-        return df.select("*", *[F.coalesce(F.sum(s).over(w), F.lit(0)).alias(f"{s}_before") for s in sums])
-    df, group = _group_cols(df, group)
-    df = with_value_bucket(df, group, bucket_key, buckets)
-    inb = Window.partitionBy(*group, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    for s in sums:
-        df = df.withColumn(f"_{s}_in", F.coalesce(F.sum(s).over(inb), F.lit(0)))
-    totals = df.groupBy(*group, "_b").agg(*[F.sum(s).alias(f"_{s}_tot") for s in sums])
+    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     prior = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*group, "_b", *[
-        F.coalesce(F.sum(f"_{s}_tot").over(prior), F.lit(0)).alias(f"_{s}_off") for s in sums])
-    df = join_null_safe(df, totals, [*group, "_b"])
+    totals = df.groupBy(*keys).agg(*[F.sum(s).alias(f"_{s}_tot") for s in sums])
+    totals = totals.select(*keys, *[F.coalesce(F.sum(f"_{s}_tot").over(prior), F.lit(0)).alias(f"_{s}_off") for s in sums])
+    df = df.select("*", *[F.coalesce(F.sum(s).over(inside), F.lit(0)).alias(f"_{s}_in") for s in sums])
+    df = join_null_safe(df, totals, keys)
     for s in sums:
         df = df.withColumn(f"{s}_before", F.col(f"_{s}_off") + F.col(f"_{s}_in"))
-    drop = ["_b"] + [f"_{s}_in" for s in sums] + [f"_{s}_off" for s in sums]
-    if group == ["_g"]:
-        drop.append("_g")
-    return df.drop(*drop)
+    return df.drop("_b", *[f"_{s}_in" for s in sums], *[f"_{s}_off" for s in sums])
 
 
 def value_counts_below(df: DataFrame, group: Sequence[str], value: str,
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       ranges: int | None = None) -> DataFrame:
     """Per group and distinct non-null ``value``: ``n_at`` rows holding it,
     ``n_below`` rows holding a smaller value and ``n_total`` rows of the group."""
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(*group, value).agg(F.count(F.lit(1)).alias("n_at")))
-    out = prefix_sums(counts, group, [F.col(value)], ["n_at"], F.col(value).cast("double"), buckets)
+    out = prefix_sums(counts, group, [F.col(value)], ["n_at"], ranges)
     out = out.withColumnRenamed("n_at_before", "n_below")
     if group:
         totals = counts.groupBy(*group).agg(F.sum("n_at").alias("n_total"))
@@ -97,11 +62,11 @@ def value_counts_below(df: DataFrame, group: Sequence[str], value: str,
 
 
 def average_rank(df: DataFrame, group: Sequence[str], value: str, out: str = "rank",
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """Attach the 1-based rank of ``value`` within its group, ties taking the
     mean of their positions, and ``n``, the group's non-null count. Rows
     with a null value get a null rank."""
-    ranks = value_counts_below(df, group, value, buckets).select(
+    ranks = value_counts_below(df, group, value, ranges).select(
         *group, value,
         (F.col("n_below") + (F.col("n_at") + 1) / 2.0).alias(out),
         F.col("n_total").alias("n"))

@@ -1,4 +1,4 @@
-"""Join helpers with explicit size reasoning.
+"""Join helpers for what the planner cannot know.
 
 Spark's planner already broadcasts a side whose estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and, with adaptive execution,
@@ -22,18 +22,6 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
             .drop("_one"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast when ``df`` provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unchanged, so the planner falls back to a shuffle join (with adaptive
-    skew splitting) instead of running out of memory.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null; keeps the left key columns."""
     r = right

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.cumulative import DEFAULT_BUCKETS, prefix_sums
+from podium.operators.cumulative import prefix_sums
 
 LOGLOSS_EPS = 1e-15
 
@@ -29,10 +29,9 @@ def score_histogram(scored: DataFrame, group: Sequence[str], score: str = "pred"
 
 
 def auc_from_histogram(hist: DataFrame, group: Sequence[str], score: str = "pred",
-                       buckets: int = DEFAULT_BUCKETS, max_rows: int | None = None) -> DataFrame:
+                       ranges: int | None = None) -> DataFrame:
     """``group``, n, n_pos, n_neg and auc (null unless both classes occur)."""
-    ranked = prefix_sums(hist, group, [F.col(score)], ["n_neg"], F.col(score).cast("double"), buckets,
-                         max_rows=max_rows)
+    ranked = prefix_sums(hist, group, [F.col(score)], ["n_neg"], ranges)
     # Twice the Mann-Whitney count stays integral: 2 * below + ties.
     twice = F.col("n_pos") * (2 * F.col("n_neg_before") + F.col("n_neg"))
     agg = ranked.groupBy(*group).agg(
@@ -46,11 +45,10 @@ def auc_from_histogram(hist: DataFrame, group: Sequence[str], score: str = "pred
 
 
 def auc_by_group(scored: DataFrame, group: Sequence[str], score: str = "pred",
-                 label: str = "target", buckets: int = DEFAULT_BUCKETS, max_rows: int | None = None) -> DataFrame:
+                 label: str = "target", ranges: int | None = None) -> DataFrame:
     """Exact AUC (ties count one half) of ``score`` against a 0/1 ``label``
-    per group, with n, n_pos and n_neg. ``max_rows`` is an optional known
-    bound on the rows of ``scored``."""
-    return auc_from_histogram(score_histogram(scored, group, score, label), group, score, buckets, max_rows)
+    per group, with n, n_pos and n_neg."""
+    return auc_from_histogram(score_histogram(scored, group, score, label), group, score, ranges)
 
 
 def clipped_logloss(pred: str = "pred", label: str = "target"):

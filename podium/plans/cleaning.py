@@ -11,16 +11,13 @@ from podium.functions.clean import (clean_action, clean_country, clean_income, a
                                     seconds_between)
 from podium.operators.cumulative import value_counts_below
 from podium.operators.dedupe import first_arrivals, first_arrivals_with_copies
-from podium.operators.joins import attach_scalars, broadcast_if_small
+from podium.operators.joins import attach_scalars
 from podium.sources.tables import Tables
 
-# The catalog is a fixed-size dimension; it is broadcast when it stays under this.
-CATALOG_BROADCAST_ROWS = 1_000_000
-
 
 def catalog(products: DataFrame, *cols: str) -> DataFrame:
-    """The product columns a job needs, broadcast when the catalog is small."""
-    return broadcast_if_small(products.select("product_id", *cols), CATALOG_BROADCAST_ROWS)
+    """The product columns a job needs."""
+    return products.select("product_id", *cols)
 
 
 # ---------------------------------------------------------------- activity
@@ -92,7 +89,10 @@ def parse_payload_frame(activity: DataFrame) -> DataFrame:
     v = F.expr("try_parse_json(payload)")
     ev = ev.select("event_id", "payload", v.alias("_v"))
     is_obj = F.expr("schema_of_variant(_v)").startswith("OBJECT")
-    valid = F.when(F.col("payload").isNotNull(), F.coalesce(is_obj, F.lit(False)))
+    # Followed by another element, a payload that is one value gives a list of two;
+    # text behind the first value doesn't.
+    alone = F.expr("size(try_variant_get(try_parse_json(concat('[', payload, ',0]')), '$', 'array<variant>')) = 2")
+    valid = F.when(F.col("payload").isNotNull(), F.coalesce(is_obj & alone, F.lit(False)))
 
     def typed(path: str, kind: str, as_type: str):
         ok = F.expr(f"schema_of_variant(variant_get(_v, '$.{path}'))") == kind

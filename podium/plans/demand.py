@@ -31,7 +31,7 @@ def product_events(activity: DataFrame, columns: list[str]) -> DataFrame:
 def product_weekly_stats_frame(activity: DataFrame) -> DataFrame:
     ev = product_events(activity, ["member_id", "qty"]).filter(
         F.col("product_id").isNotNull() & F.col("action").isin("view", "cart", "buy", "return"))
-    ev = ev.withColumn("week", F.to_date(F.date_trunc("week", "event_ts")))
+    ev = ev.withColumn("week", F.trunc(F.to_date("event_ts"), "week"))
     buy = F.col("action") == "buy"
     agg = ev.groupBy("product_id", "week").agg(
         *[F.count_if(F.col("action") == a).alias(f"n_{a}") for a in ("view", "cart", "buy", "return")],

@@ -17,20 +17,18 @@ from pyspark.sql import functions as F
 from podium.functions.clean import clean_country
 from podium.operators.cumulative import prefix_sums
 from podium.operators.dedupe import latest_predictions
-from podium.operators.joins import broadcast_if_small
 from podium.operators.metrics import auc_by_group, auc_from_histogram, clipped_logloss, score_histogram
 from podium.plans.folds import TRAIN
+from podium.session import materialize
 from podium.sources.tables import Tables
 
-MEMBER_BROADCAST_ROWS = 2_000_000
-
 
 def scored_predictions(preds: DataFrame, members: DataFrame, extra_member_cols: tuple[str, ...] = ()) -> DataFrame:
     """Latest non-null prediction per (run, member) for labelled train members."""
     labelled = members.filter((F.col("split") == TRAIN) & F.col("target").isNotNull()) \
         .select("member_id", "target", *extra_member_cols)
     latest = latest_predictions(preds, require_pred=True)
-    return latest.join(broadcast_if_small(labelled, MEMBER_BROADCAST_ROWS), "member_id") \
+    return latest.join(labelled, "member_id") \
         .select("run_id", "member_id", "fold", "pred", "target", *extra_member_cols)
 
 
@@ -86,7 +84,7 @@ def classification_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def best_f1_threshold_frame(preds: DataFrame, members: DataFrame) -> DataFrame:
     hist = score_histogram(scored_predictions(preds, members), ["run_id"])
-    walked = prefix_sums(hist, ["run_id"], [F.col("pred")], ["n_pos", "n_neg"], F.col("pred"))
+    walked = prefix_sums(hist, ["run_id"], [F.col("pred")], ["n_pos", "n_neg"])
     totals = hist.groupBy("run_id").agg(F.sum("n_pos").alias("_P"), F.sum("n_neg").alias("_N"))
     walked = walked.join(totals, "run_id").filter(F.col("_P") > 0)
     tp = F.col("_P") - F.col("n_pos_before")
@@ -120,8 +118,7 @@ def calibration_bins(spark: SparkSession, base: str) -> DataFrame:
 
 def gain_table_frame(preds: DataFrame, members: DataFrame, groups: int = 10) -> DataFrame:
     s = scored_predictions(preds, members).withColumn("_one", F.lit(1))
-    numbered = prefix_sums(s, ["run_id"], [F.col("pred").desc(), F.col("member_id").asc()], ["_one"],
-                           -F.col("pred"))
+    numbered = prefix_sums(s, ["run_id"], [F.col("pred").desc(), F.col("member_id").asc()], ["_one"])
     sizes = s.groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("target").alias("_P"))
     numbered = numbered.join(sizes, "run_id")
     decile = (1 + F.floor(F.lit(groups) * F.col("_one_before") / F.col("_n"))).cast("int")
@@ -154,17 +151,38 @@ def segment_auc(spark: SparkSession, base: str) -> DataFrame:
     return segment_auc_frame(t.preds, t.members)
 
 
-# Scores are cut into this many equal-width bins for the approximate AUC.
-APPROX_AUC_BINS = 1 << 20
+# Quantiles of a run's scores that bound the bins of its histogram. Each bin
+# holds about this share of the rows, so ties within bins move the AUC by less
+# than half of it.
+QUANTILES = 4096
 
 
-def approx_auc_frame(preds: DataFrame, members: DataFrame, bins: int = APPROX_AUC_BINS) -> DataFrame:
-    """AUC from a fixed-size histogram of scores per run: the state per run
-    is bounded by ``bins`` whatever the number of rows, and only pairs that
-    share a bin are counted as ties."""
-    s = scored_predictions(preds, members)
-    s = s.withColumn("_bin", F.least(F.floor(F.col("pred") * bins), F.lit(bins - 1)).cast("int"))
-    res = auc_from_histogram(score_histogram(s, ["run_id"], "_bin"), ["run_id"], "_bin")
+def binned_scores(scored: DataFrame, quantiles: int) -> DataFrame:
+    """Add ``_bin``, the place of ``pred`` among its run's own quantiles.
+
+    A score equal to a quantile has a bin of its own. The driver holds the
+    quantiles of each run, however many rows there are.
+    """
+    steps = [i / quantiles for i in range(quantiles + 1)]
+    found = scored.groupBy("run_id").agg(F.percentile_approx("pred", steps, 10 * quantiles).alias("q")).collect()
+    edges = {r.run_id: np.unique(r.q) for r in found}
+
+    @F.pandas_udf("int")
+    def place(run: pd.Series, pred: pd.Series) -> pd.Series:
+        out = pd.Series(0, index=run.index)
+        for run_id, part in pred.groupby(run):
+            q = edges[run_id]
+            out[part.index] = np.searchsorted(q, part, "left") + np.searchsorted(q, part, "right")
+        return out
+
+    return scored.withColumn("_bin", place("run_id", "pred"))
+
+
+def approx_auc_frame(preds: DataFrame, members: DataFrame, quantiles: int = QUANTILES) -> DataFrame:
+    """AUC from a histogram of bounded size per run; only pairs that share a
+    bin are counted as ties."""
+    s = materialize(scored_predictions(preds, members).select("run_id", "pred", "target"))
+    res = auc_from_histogram(score_histogram(binned_scores(s, quantiles), ["run_id"], "_bin"), ["run_id"], "_bin")
     return res.filter(F.col("auc").isNotNull()).select("run_id", "n", "n_pos", F.col("auc").alias("auc_approx"))
 
 
@@ -174,7 +192,7 @@ def approx_auc(spark: SparkSession, base: str) -> DataFrame:
     return approx_auc_frame(t.preds, t.members)
 
 
-BOOTSTRAP_BINS = 1 << 14
+BOOTSTRAP_QUANTILES = 1024
 BOOTSTRAP_RESAMPLES = 2000
 
 
@@ -188,10 +206,10 @@ def _bootstrap_group(resamples: int, seed: int):
         aucs = []
         for start in range(0, resamples, 50):
             k = min(50, resamples - start)
-            # Poisson resampling: each row's multiplicity is Poisson(1), so a
-            # bin holding c rows draws Poisson(c).
-            wp = rng.poisson(pos, size=(k, pos.size)).astype(np.float64)
-            wn = rng.poisson(neg, size=(k, neg.size)).astype(np.float64)
+            # n rows drawn with replacement fall into the bins of both classes.
+            rows = np.concatenate([pos, neg])
+            drawn = rng.multinomial(int(rows.sum()), rows / rows.sum(), size=k).astype(np.float64)
+            wp, wn = drawn[:, :pos.size], drawn[:, pos.size:]
             below = np.cumsum(wn, axis=1) - wn
             num = (wp * (below + 0.5 * wn)).sum(axis=1)
             den = wp.sum(axis=1) * wn.sum(axis=1)
@@ -204,20 +222,18 @@ def _bootstrap_group(resamples: int, seed: int):
 
 
 def bootstrap_auc_interval_frame(preds: DataFrame, members: DataFrame, resamples: int = BOOTSTRAP_RESAMPLES,
-                                 bins: int = BOOTSTRAP_BINS, seed: int = 20260701) -> DataFrame:
+                                 quantiles: int = BOOTSTRAP_QUANTILES, seed: int = 20260701) -> DataFrame:
     """95% bootstrap interval of each run's AUC.
 
-    Spark reduces each run to a histogram of at most ``bins`` score bins per
-    class; the resampling then runs per run on that bounded histogram with
-    NumPy, drawing Poisson counts per bin, so its cost does not grow with
-    the number of rows.
+    Spark reduces each run to a histogram over its own score quantiles; the
+    resampling then runs per run on that bounded histogram with NumPy, so its
+    cost does not grow with the number of rows.
     """
-    s = scored_predictions(preds, members)
-    s = s.withColumn("_bin", F.least(F.floor(F.col("pred") * bins), F.lit(bins - 1)).cast("int"))
-    hist = score_histogram(s, ["run_id"], "_bin")
+    s = materialize(scored_predictions(preds, members).select("run_id", "pred", "target"))
+    hist = score_histogram(binned_scores(s, quantiles), ["run_id"], "_bin")
     intervals = hist.groupBy("run_id").applyInPandas(
         _bootstrap_group(resamples, seed), "run_id bigint, lo double, hi double, n_resamples int")
-    exact = oof_auc_by_run_frame(preds, members).select("run_id", "auc")
+    exact = auc_by_group(s, ["run_id"]).filter(F.col("auc").isNotNull()).select("run_id", "auc")
     return exact.join(intervals, "run_id").select("run_id", "auc", "lo", "hi", "n_resamples")
 
 
@@ -247,7 +263,7 @@ def run_coverage_report_frame(preds: DataFrame, members: DataFrame, runs: DataFr
     distinct_rows = preds.distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("_distinct"))
     pairs = preds.select("run_id", "member_id", "written_ts").distinct().groupBy("run_id").agg(
         F.count(F.lit(1)).alias("_pairs"), F.count_distinct("member_id").alias("_members"))
-    split = broadcast_if_small(members.select("member_id", "split"), MEMBER_BROADCAST_ROWS)
+    split = members.select("member_id", "split")
     latest = latest_predictions(preds).join(split, "member_id", "left")
     has = F.col("pred").isNotNull()
     cover = latest.groupBy("run_id").agg(

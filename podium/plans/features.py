@@ -18,22 +18,18 @@ from podium.functions.clean import (ACTIONS, age, clean_action, clean_country, c
                                     money, norm_text, seconds_between, sum_money, ts_literal)
 from podium.operators.cumulative import value_counts_below
 from podium.operators.dedupe import first_arrivals
-from podium.operators.joins import broadcast_if_small
 from podium.operators.sequence import DAY_US, HOUR_US, sums_before, with_neighbors, with_running_sum
 from podium.plans.cleaning import catalog
 from podium.session import new_output_dir
 from podium.sources.tables import Tables
 
-# Member cutoffs are broadcast to the event join up to this many members.
-MEMBER_BROADCAST_ROWS = 2_000_000
-
 
 def zero_money() -> Column:
     return F.lit(0).cast("decimal(18,2)")
 
 
 def member_cutoffs(members: DataFrame) -> DataFrame:
-    return broadcast_if_small(members.select("member_id", "cutoff_ts"), MEMBER_BROADCAST_ROWS)
+    return members.select("member_id", "cutoff_ts")
 
 
 def clean_events(activity: DataFrame, columns: list[str]) -> DataFrame:

@@ -43,8 +43,7 @@ def with_id_fold(members: DataFrame, k: int = N_FOLDS) -> DataFrame:
 def number_within(df: DataFrame, group: list[str], hash_col: str, tiebreak: str, out: str) -> DataFrame:
     """0-based position of each row within its group, ordered by
     (``hash_col``, ``tiebreak``); both must make the order unique."""
-    ranked = prefix_sums(df.withColumn("_one", F.lit(1)), group, [F.col(hash_col), F.col(tiebreak)], ["_one"],
-                         F.col(hash_col).cast("double"))
+    ranked = prefix_sums(df.withColumn("_one", F.lit(1)), group, [F.col(hash_col), F.col(tiebreak)], ["_one"])
     return ranked.withColumnRenamed("_one_before", out).drop("_one")
 
 

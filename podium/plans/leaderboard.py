@@ -21,7 +21,7 @@ CONTEST_LAST_DAY = "2026-06-30"
 def global_rank(df: DataFrame, score: str, ts: str, sub_id: str, out: str) -> DataFrame:
     """1..n by ``score`` descending, then ``ts`` and ``sub_id`` ascending."""
     ranked = prefix_sums(df.withColumn("_one", F.lit(1)), [],
-                         [F.col(score).desc(), F.col(ts).asc(), F.col(sub_id).asc()], ["_one"], -F.col(score))
+                         [F.col(score).desc(), F.col(ts).asc(), F.col(sub_id).asc()], ["_one"])
     return ranked.withColumn(out, (F.col("_one_before") + 1).cast("int")).drop("_one", "_one_before")
 
 
@@ -89,6 +89,7 @@ def shakeup_analysis(spark: SparkSession, base: str) -> DataFrame:
 def team_progress_curve_frame(submissions: DataFrame, last_day: str = CONTEST_LAST_DAY) -> DataFrame:
     s = submissions.select("team_id", F.to_date("submitted_ts").alias("day"), "public_score",
                            ((F.col("status") == "complete") & F.col("public_score").isNotNull()).alias("_counted"))
+    s = s.filter(F.col("day") <= F.to_date(F.lit(last_day)))
     daily = s.groupBy("team_id", "day").agg(
         F.max(F.when(F.col("_counted"), F.col("public_score"))).alias("_best"),
         F.count(F.lit(1)).alias("_n"))

@@ -214,7 +214,7 @@ def gbdt_feature_importance_frame(spark: SparkSession, table: DataFrame) -> Data
     agg = imp.groupBy("feature").agg(F.avg("importance").alias("importance"),
                                      F.stddev_samp("importance").alias("importance_sd"))
     ranked = prefix_sums(agg.withColumn("_one", F.lit(1)), [], [F.col("importance").desc(), F.col("feature")],
-                         ["_one"], -F.col("importance"))
+                         ["_one"])
     return ranked.select("feature", "importance", "importance_sd", (F.col("_one_before") + 1).cast("int").alias("rank"),
                          F.lit(float(cv_auc) if cv_auc is not None else None).cast("double").alias("cv_auc"))
 
@@ -227,7 +227,7 @@ def gbdt_feature_importance(spark: SparkSession, base: str) -> DataFrame:
 def _position(df: DataFrame, key: Column, out: str) -> DataFrame:
     """0-based position of each member in the order of a hash key (ties by id)."""
     ranked = prefix_sums(df.withColumn("_k", key).withColumn("_one", F.lit(1)), [],
-                         [F.col("_k"), F.col("member_id")], ["_one"], F.col("_k").cast("double"))
+                         [F.col("_k"), F.col("member_id")], ["_one"])
     return ranked.withColumnRenamed("_one_before", out).drop("_one", "_k")
 
 
@@ -326,7 +326,7 @@ def hyperparameter_search_frame(spark: SparkSession, table: DataFrame, grid: lis
     settings = spark.createDataFrame([(i, json.dumps(p, sort_keys=True)) for i, p in enumerate(grid)],
                                      "setting int, params string")
     ranked = prefix_sums(mean.withColumn("_one", F.lit(1)), [], [F.col("mean_auc").desc(), F.col("setting")],
-                         ["_one"], -F.col("mean_auc"))
+                         ["_one"])
     ranked = ranked.select("setting", "mean_auc", (F.col("_one_before") + 1).cast("int").alias("rank"))
     out = per_fold.join(ranked, "setting").join(settings, "setting")
     return out.select("setting", "params", "fold", F.col("auc").alias("fold_auc"), "mean_auc", "rank",

@@ -9,6 +9,7 @@ session time zone only matters for rendering; it is pinned to UTC anyway.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -49,8 +50,8 @@ def work_dir(spark: SparkSession) -> str:
 
     It is taken from ``spark.checkpoint.dir`` (or a checkpoint folder already
     set on the context), which on a cluster names a folder every executor can
-    reach. Only when neither is set, as in a local test session, a fresh local
-    folder is made and registered as the checkpoint folder.
+    reach. When neither is set, a session in one process gets a fresh local
+    folder; on a cluster, whose executors could not reach that, it is an error.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -61,6 +62,8 @@ def work_dir(spark: SparkSession) -> str:
             # was given; tables go next to that folder.
             parent = current.rsplit("/", 1)[0]
             return parent[len("file:"):] if parent.startswith("file:") else parent
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         path = tempfile.mkdtemp(prefix="podium-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)

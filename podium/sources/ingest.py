@@ -42,17 +42,16 @@ def split_activity(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def ingest_activity_files(spark: SparkSession, raw_path: str, out_dir: str, files_per_date: int = 8) -> DataFrame:
+def ingest_activity_files(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:
     """Load raw activity files into ``out_dir/events`` (partitioned by
     event_date) and ``out_dir/quarantine``; returns the clean table.
 
-    Each date is written by ``files_per_date`` tasks (rows spread by a hash
-    of the event id), so a busy day is not funnelled into a single writer.
+    Spark deals the dates to writers by size: a busy date is split, quiet
+    ones share a task.
     """
     clean, quarantine = split_activity(read_raw(spark, raw_path, "activity"))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    spread = F.pmod(F.xxhash64("event_id"), F.lit(files_per_date))
-    (clean.repartition("event_date", spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clean.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(f"{out_dir}/events"))
     return spark.read.parquet(f"{out_dir}/events").select(*ACTIVITY_COLUMNS, "event_date")
 

@@ -13,7 +13,7 @@ by an earlier batch are dropped by an anti-join against the sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.clean import clean_action, seconds_between, sum_money
@@ -107,6 +107,11 @@ def add_counts(current: DataFrame, batch: DataFrame) -> DataFrame:
     return current.unionByName(batch).groupBy("window_start", "action").agg(F.sum("n_events").alias("n_events"))
 
 
+def full_hour(ts: str) -> Column:
+    """``ts`` cut down to the hour, whatever the session's time zone."""
+    return F.expr(f"{ts} - make_dt_interval(0, 0, minute({ts}), extract(SECOND FROM {ts}))")
+
+
 def streaming_hourly_action_counts_job(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1,
                                        max_lag_s: int = MAX_LAG_S) -> DataFrame:
     """Events per hour of event time and action, counting each event once and
@@ -125,7 +130,7 @@ def streaming_hourly_action_counts_job(spark: SparkSession, source: str, out_dir
         valid = valid.select("event_id", "arrival_ts", "event_ts", "action")
         new = new_first_arrivals(valid, seen, batch_id)
         seen.write(new.select("event_id", "event_ts", "arrival_ts"), batch_id)
-        delta = new.groupBy(F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("window_start"), "action") \
+        delta = new.groupBy(full_hour("event_ts").alias("window_start"), "action") \
             .agg(F.count(F.lit(1)).alias("n_events"))
         counts.apply(delta, batch_id)
 

@@ -33,7 +33,7 @@ def test_auc_matches_pairwise_count_with_ties_and_groups(spark):
             rows.append((g, s, int(rng.random() < s)))
     rows.append((3, 0.5, 1))  # a group with one class only
     df = spark.createDataFrame(rows, "g int, pred double, target int").repartition(7)
-    got = {r["g"]: r["auc"] for r in auc_by_group(df, ["g"], buckets=16).collect()}
+    got = {r["g"]: r["auc"] for r in auc_by_group(df, ["g"], ranges=16).collect()}
     for g in range(3):
         sub = [(s, y) for gg, s, y in rows if gg == g]
         assert abs(got[g] - brute_auc([s for s, _ in sub], [y for _, y in sub])) < 1e-12
@@ -44,7 +44,7 @@ def test_prefix_sums_global_order_with_few_buckets(spark):
     rng = random.Random(5)
     vals = [(i, rng.randint(0, 50)) for i in range(500)]
     df = spark.createDataFrame(vals, "id int, v int").withColumn("one", F.lit(1)).repartition(5)
-    out = prefix_sums(df, [], [F.col("v"), F.col("id")], ["one"], F.col("v").cast("double"), buckets=4).toPandas()
+    out = prefix_sums(df, [], [F.col("v"), F.col("id")], ["one"], ranges=4).toPandas()
     order = sorted(vals, key=lambda t: (t[1], t[0]))
     want = {id_: pos for pos, (id_, _) in enumerate(order)}
     assert all(int(r.one_before) == want[int(r.id)] for r in out.itertuples())
@@ -53,7 +53,7 @@ def test_prefix_sums_global_order_with_few_buckets(spark):
 def test_average_rank_ties_and_nulls(spark):
     vals = [1.0, 2.0, 2.0, 3.0, None, 3.0, 3.0, 10.0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id int, x double")
-    out = {r["id"]: r["r"] for r in average_rank(df, [], "x", "r", buckets=2).collect()}
+    out = {r["id"]: r["r"] for r in average_rank(df, [], "x", "r", ranges=2).collect()}
     ranks = pd.Series([v for v in vals if v is not None]).rank(method="average").tolist()
     want = {}
     k = 0
