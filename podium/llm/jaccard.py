@@ -32,9 +32,6 @@ SHINGLE_WORDS = 3
 #: The threshold in percent, so that comparisons are exact.
 PERCENT = 90
 
-COLUMNS = "n_shingles long, signatures array<long>"
-
-
 @lru_cache(None)
 def band_tops(percent: int) -> np.ndarray:
     """The largest set size of each band; similar sets lie in one band or in two neighbours."""
@@ -92,13 +89,6 @@ def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
     return out
 
 
-def _describe(percent: int):
-    def run(texts: list[bytes | None]) -> tuple[list, list]:
-        sets = shingle_sets(texts)
-        return [len(s) for s in sets], [signatures(s, percent).view(np.int64) if len(s) else [] for s in sets]
-    return run
-
-
 def _similar(percent: int):
     """Whether two sets, given by their sizes and the shingles of both, are linked."""
     common = F.size(F.array_intersect("a_set", "b_set"))
@@ -146,23 +136,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     of its own without an id. Rows with equal ids are one document in the
     groups; the links of all their texts count.
     """
-    described = add_text_columns(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), text="text", ddl=COLUMNS,
-                                 prepare=lambda: _describe(percent), keep=["doc_id"])
-    described = materialize(described)
-    signed = described.filter("doc_id is not null").select(F.col("doc_id").alias("id"), F.explode("signatures").alias("signature"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    of_sets = lambda table, ddl, f: add_text_columns(table, "text", ddl, lambda: lambda t: [[f(s) for s in shingle_sets(t)]], keep=["doc_id"])
+    signed = of_sets(texts.filter("doc_id is not null"), "signatures array<long>", lambda s: signatures(s, percent).view(np.int64) if len(s) else [])
+    signed = signed.select(F.col("doc_id").alias("id"), F.explode("signatures").alias("signature"))
     same = Window.partitionBy("signature")
     shared = materialize(signed.select("id", "signature", F.min("id").over(same).alias("first"), F.max("id").over(same).alias("last"))
                          .filter("first < last").drop("last"))
     involved = shared.select(F.col("id").alias("doc_id")).distinct()
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(involved, "doc_id", "left_semi")
-    sets = add_text_columns(texts, "text", "shingles array<long>", lambda: lambda t: [[s.view(np.int64) for s in shingle_sets(t)]], keep=["doc_id"])
+    sets = of_sets(texts.join(involved, "doc_id", "left_semi"), "shingles array<long>", lambda s: s.view(np.int64))
     sets = materialize(sets.withColumnRenamed("doc_id", "id"))
     links = materialize(_compare(shared.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(), sets, percent))
     groups = materialize(components(links))
     more = materialize(_compare(_across_groups(shared, groups, sets, percent), sets, percent))
     if not more.isEmpty():
         groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
-    return (described.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    # Counting the sets again is cheaper than storing all signatures with the sizes.
+    return (of_sets(texts, "n_shingles long", len).join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
