@@ -18,16 +18,19 @@ from podium.session import materialize
 
 #: Shortest run of lines that is removed. Blank lines don't count.
 RUN_LINES = 3
-#: A single line of at least this many characters is removed by itself.
-LONG_LINE = 300
+#: A single line of at least this many words or characters is removed by itself.
+LONG_LINE_WORDS, LONG_LINE = 50, 300
 
 
 def _line_hashes(text: Column) -> Column:
     """Hash, place and length of every line that isn't blank; white space at
     the ends of a line doesn't matter."""
+    # Only a line that may have enough words is searched for them.
+    is_long = lambda x: (F.length(x) >= LONG_LINE) | (
+        (F.length(x) >= 2 * LONG_LINE_WORDS - 1) & (F.regexp_count(x, F.lit(r"\S+")) >= LONG_LINE_WORDS))
     lines = F.transform(F.split(text, "\n", -1), lambda x, i: F.struct(F.btrim(x, F.lit(" \t\r")).alias("line"), i.alias("place")))
     return F.transform(F.filter(lines, lambda x: x["line"] != ""), lambda x: F.struct(
-        F.xxhash64(x["line"]).alias("hash"), x["place"].alias("place"), (F.length(x["line"]) >= LONG_LINE).alias("long")))
+        F.xxhash64(x["line"]).alias("hash"), x["place"].alias("place"), is_long(x["line"]).alias("long")))
 
 
 def _runs(lines: DataFrame, width: int) -> DataFrame:

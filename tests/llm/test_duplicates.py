@@ -57,12 +57,13 @@ def test_components_of_chain_star_and_pair(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)} | {200: 200, 201: 200}
 
 
-def lines_by_force(texts, width, long):
+def lines_by_force(texts, width):
     seen, gone = set(), {}
     for i, text in enumerate(texts):
         lines = [(p, x.strip(" \t\r")) for p, x in enumerate((text or "").split("\n")) if x.strip(" \t\r")]
         for k in range(len(lines)):
-            for n in {width} | ({1} if len(lines[k][1]) >= long else set()):
+            long = len(lines[k][1]) >= line_dedup.LONG_LINE or len(lines[k][1].split()) >= line_dedup.LONG_LINE_WORDS
+            for n in {width} | ({1} if long else set()):
                 run = lines[k:k + n]
                 if len(run) == n:
                     key = tuple(x for _, x in run)
@@ -76,12 +77,13 @@ def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(5)
     runs = [[f"line {rng.randrange(30)}" for _ in range(rng.randrange(2, 8))] for _ in range(12)]
     texts = [None, "", "\n\n", "a\na\na\na\na\na", "L" * 400, "x\n" + "L" * 400 + "\ny"]
+    texts += [f"{i}\n" + " ".join("ab" * n) + f"\n{i}" for n in (24, 25) for i in range(2)]  # 48 and 50 words
     for _ in range(60):
         lines = [x for _ in range(rng.randrange(4)) for x in (*rng.choice(runs), rng.choice(["", "  ", f"own {rng.random()}"]))]
         texts.append("\n".join(lines))
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "doc_id long, text string, n_removed double")
     rows = sorted(line_dedup.drop_repeated_lines(docs).collect())
-    assert [r.text for r in rows] == lines_by_force(texts, line_dedup.RUN_LINES, line_dedup.LONG_LINE)
+    assert [r.text for r in rows] == lines_by_force(texts, line_dedup.RUN_LINES)
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
