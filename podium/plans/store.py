@@ -6,9 +6,10 @@ latest upload replaces earlier values. Because the winner of every key is
 decided by ``written_ts`` alone, merging the same upload again changes
 nothing and the order of the uploads does not matter.
 
-Each merge writes a new version folder below the store folder and never
-rewrites the version it reads, so a failed merge leaves the current version
-intact and readers always see a complete table.
+Each merge writes a new version folder that holds only the runs of its upload,
+one folder each; the current table is every run's newest folder. Runs without
+new predictions are neither read nor written, and no folder is ever rewritten,
+so a failed merge leaves the current table intact.
 """
 
 from __future__ import annotations
@@ -42,20 +43,29 @@ class PredictionStore:
         return sorted(int(m.group(1)) for m in found
                       if m and exists(self.spark, f"{self._version_path(int(m.group(1)))}/_SUCCESS"))
 
-    def current(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
+    def _run_folders(self) -> dict[str, str]:
+        """The newest folder of each run."""
+        return {name: f"{self._version_path(version)}/{name}" for version in self._versions()
+                for name in list_names(self.spark, self._version_path(version)) if name.startswith("run=")}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], STORE_SCHEMA)
-        return self.spark.read.schema(STORE_SCHEMA).parquet(self._version_path(versions[-1]))
+        return self.spark.read.schema(STORE_SCHEMA).parquet(*folders)
+
+    def current(self) -> DataFrame:
+        return self._read(list(self._run_folders().values()))
 
     def merge(self, upload: DataFrame) -> DataFrame:
         """Merge one upload and return the new current table."""
-        versions = self._versions()
+        versions, folders = self._versions(), self._run_folders()
         nxt = (versions[-1] + 1) if versions else 1
-        merged = latest_predictions(self.current().unionByName(upload.select(*STORE_COLUMNS)))
-        # Sorted within each file by run so that a reader of one run skips
-        # the row groups of the others (no extra shuffle).
-        merged.sortWithinPartitions("run_id", "member_id").write.mode("error").parquet(self._version_path(nxt))
+        runs = [r.run_id for r in upload.select("run_id").distinct().collect()]  # few, whatever the number of predictions
+        touched = ["run=" + ("__HIVE_DEFAULT_PARTITION__" if run is None else str(run)) for run in runs]
+        before = self._read([folders[name] for name in touched if name in folders])
+        merged = latest_predictions(before.unionByName(upload.select(*STORE_COLUMNS))).withColumn("run", F.col("run_id"))
+        # Few files for each run, and several tasks for a large one.
+        merged.hint("rebalance", F.col("run")).write.partitionBy("run").mode("error").parquet(self._version_path(nxt))
         return self.current()
 
 

@@ -4,6 +4,7 @@ exact counterparts or the laws they promise."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 from statistics import NormalDist
 
 import numpy as np
@@ -255,3 +256,16 @@ def test_prediction_store_is_order_free_and_idempotent(spark, tables, tmp_path):
     left = a.current().toPandas().sort_values(cols[:2]).reset_index(drop=True)
     right = z.current().toPandas().sort_values(cols[:2]).reset_index(drop=True)
     pd.testing.assert_frame_equal(left[cols], right[cols])
+
+
+def test_prediction_store_leaves_other_runs_alone(spark, tmp_path):
+    from podium.plans.store import STORE_SCHEMA, PredictionStore
+
+    day = lambda d: datetime(2026, 6, d)
+    upload = lambda *rows: spark.createDataFrame(list(rows), STORE_SCHEMA)
+    store = PredictionStore(spark, str(tmp_path / "store"))
+    store.merge(upload((1, 5, 0, 0.1, day(1)), (2, 5, 0, 0.2, day(1)), (None, 5, 0, 0.3, day(1))))
+    current = store.merge(upload((2, 5, 0, 0.4, day(2)), (2, 6, 0, 0.5, day(2)), (None, 5, 0, 0.9, day(1))))
+    assert sorted(p.name for p in (tmp_path / "store" / "v=000002").glob("run=*")) == ["run=2", "run=__HIVE_DEFAULT_PARTITION__"]
+    assert {(r.run_id, r.member_id): r.pred for r in current.collect() if r.run_id} == {(1, 5): 0.1, (2, 5): 0.4, (2, 6): 0.5}
+    assert store.merge(upload()).count() == current.count() == 4
