@@ -20,6 +20,9 @@ from podium.functions.clean import micros
 
 HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
+#: Time buckets of sequences: short, so that the busiest hour of an entity is
+#: still spread over several tasks.
+BUCKET_US = HOUR_US // 6
 
 
 def _bucket(ts: str, bucket_us: int):
@@ -27,7 +30,7 @@ def _bucket(ts: str, bucket_us: int):
 
 
 def with_neighbors(events: DataFrame, key: str, ts: str, tiebreak: str,
-                   prev_cols: Sequence[str] = (), bucket_us: int = DAY_US) -> DataFrame:
+                   prev_cols: Sequence[str] = (), bucket_us: int = BUCKET_US) -> DataFrame:
     """Order each ``key``'s rows by (``ts``, ``tiebreak``) and add:
 
     - ``seq``: the 1-based position,

@@ -18,7 +18,7 @@ from podium.functions.clean import (ACTIONS, age, clean_action, clean_country, c
                                     money, norm_text, seconds_between, sum_money, ts_literal)
 from podium.operators.cumulative import value_counts_below
 from podium.operators.dedupe import first_arrivals
-from podium.operators.sequence import DAY_US, HOUR_US, sums_before, with_neighbors, with_running_sum
+from podium.operators.sequence import BUCKET_US, DAY_US, HOUR_US, sums_before, with_neighbors, with_running_sum
 from podium.plans.cleaning import catalog
 from podium.session import new_output_dir
 from podium.sources.tables import Tables
@@ -146,7 +146,7 @@ def sequence_events(activity: DataFrame, columns: list[str]) -> DataFrame:
     return clean_events(activity, columns).filter(F.col("member_id").isNotNull())
 
 
-def event_lag_features_frame(activity: DataFrame, bucket_us: int = DAY_US) -> DataFrame:
+def event_lag_features_frame(activity: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
     ev = sequence_events(activity, ["amount"]).select("event_id", "member_id", "event_ts", "action", "amount")
     ev = with_neighbors(ev, "member_id", "event_ts", "event_id", ["action", "amount"], bucket_us)
     return ev.select("event_id", "member_id", "event_ts", "action", "seq", "prev_action", "prev_amount",
@@ -180,7 +180,7 @@ def rolling_window_features(spark: SparkSession, base: str) -> DataFrame:
 SESSION_GAP_S = 30 * 60
 
 
-def sessionize_frame(activity: DataFrame, gap_s: int = SESSION_GAP_S, bucket_us: int = DAY_US) -> DataFrame:
+def sessionize_frame(activity: DataFrame, gap_s: int = SESSION_GAP_S, bucket_us: int = BUCKET_US) -> DataFrame:
     ev = sequence_events(activity, []).select("event_id", "member_id", "event_ts", "action")
     ev = with_neighbors(ev, "member_id", "event_ts", "event_id", [], bucket_us)
     starts = (F.col("prev_ts").isNull() | (seconds_between("prev_ts", "event_ts") > gap_s)).cast("bigint")

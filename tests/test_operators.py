@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from podium.operators.cumulative import average_rank, prefix_sums
@@ -66,24 +67,25 @@ def test_average_rank_ties_and_nulls(spark):
     assert out == want
 
 
-def _events(hot_share: float = 0.6, n: int = 600, seed: int = 11):
+def _events(hot_share: float = 0.6, n: int = 600, seed: int = 11, span_s=10 * 86400):
     """A made-up event log in which member 1 holds most of the rows."""
     rng = random.Random(seed)
     start = datetime(2026, 1, 1)
     rows = []
     for i in range(n):
         m = 1 if rng.random() < hot_share else rng.randint(2, 6)
-        ts = start + timedelta(seconds=rng.randint(0, 10 * 86400))
+        ts = start + timedelta(seconds=rng.randint(0, span_s))
         if i % 50 == 0 and rows:
             ts = rows[-1][2]  # equal timestamps: ties broken by id
         rows.append((i, m, ts, float(rng.randint(0, 3))))
     return rows
 
 
-def test_neighbors_and_running_sum_match_plain_windows(spark):
-    rows = _events()
+@pytest.mark.parametrize("span_s", [10 * 86400, 3600])  # the second: a busy hour of one member
+def test_neighbors_and_running_sum_match_plain_windows(spark, span_s):
+    rows = _events(span_s=span_s)
     df = spark.createDataFrame(rows, "event_id long, member_id long, event_ts timestamp_ntz, x double").repartition(4)
-    out = with_neighbors(df, "member_id", "event_ts", "event_id", ["x"], bucket_us=HOUR_US * 6)
+    out = with_neighbors(df, "member_id", "event_ts", "event_id", ["x"])
     out = with_running_sum(out, "member_id", ["event_ts", "event_id"], "x", "cum_x").toPandas()
     pdf = pd.DataFrame(rows, columns=["event_id", "member_id", "event_ts", "x"]).sort_values(
         ["member_id", "event_ts", "event_id"])
