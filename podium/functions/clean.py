@@ -77,6 +77,9 @@ def micros(c) -> Column:
             + F.minute(t).cast("long") * F.lit(60_000_000) + frac_us)
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def seconds_between(start, end) -> Column:
     """``end - start`` in seconds with microsecond precision."""
     return (micros(end) - micros(start)) / F.lit(1_000_000.0)

@@ -293,3 +293,21 @@ def run_coverage_report(spark: SparkSession, base: str) -> DataFrame:
     """Per run: member coverage, nulls, superseded uploads, copies and folds seen."""
     t = Tables(spark, base)
     return run_coverage_report_frame(t.preds, t.members, t.runs)
+
+
+def run_feature_set_ablation_frame(preds: DataFrame, members: DataFrame, runs: DataFrame) -> DataFrame:
+    """Within each model, runs with a feature set against the model's other runs."""
+    auc = oof_auc_by_run_frame(preds, members).select("run_id", "auc")
+    sets = runs.join(auc, "run_id", "left").groupBy("model", "feature_set").agg(F.count("auc").alias("n"), F.sum("auc").alias("total"))
+    model = Window.partitionBy("model")  # a row for each feature set
+    rest_n, rest = F.sum("n").over(model) - F.col("n"), F.sum("total").over(model) - F.col("total")
+    change = F.when((F.col("n") > 0) & (rest_n > 0), F.col("total") / F.col("n") - F.try_divide(rest, rest_n))
+    return sets.withColumn("change", change).groupBy("feature_set").agg(
+        F.sum("n").alias("n_runs"), F.try_divide(F.sum("total"), F.sum("n")).alias("mean_auc"),
+        F.count("change").alias("n_models"), F.avg("change").alias("auc_change"))
+
+
+def run_feature_set_ablation(spark: SparkSession, base: str) -> DataFrame:
+    """Per feature set: how much better runs with it score than other runs of the same model."""
+    t = Tables(spark, base)
+    return run_feature_set_ablation_frame(t.preds, t.members, t.runs)

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.operators.cumulative import prefix_sums
+from podium.functions.clean import micros
+from podium.operators.cumulative import prefix_sums, value_counts_below
+from podium.operators.sequence import HOUR_US, with_neighbors
 from podium.sources.tables import Tables
 
 CONTEST_LAST_DAY = "2026-06-30"
@@ -109,3 +111,30 @@ def team_progress_curve_frame(submissions: DataFrame, last_day: str = CONTEST_LA
 def team_progress_curve(spark: SparkSession, base: str) -> DataFrame:
     """Each team's best public score so far at the end of every contest day."""
     return team_progress_curve_frame(Tables(spark, base).submissions)
+
+
+def team_submission_cadence_frame(submissions: DataFrame, daily_limit: int = 5) -> DataFrame:
+    """Gaps come from neighbours within short spans of time, and their medians
+    from counts of equal gaps, so that a very busy team is spread over tasks."""
+    s = submissions.select("team_id", "submitted_ts", "sub_id")
+    gaps = with_neighbors(s, "team_id", "submitted_ts", "sub_id").filter(F.col("prev_ts").isNotNull()).select(
+        "team_id", (micros("submitted_ts") - micros("prev_ts")).alias("gap"))
+    counts = value_counts_below(gaps, ["team_id"], "gap")
+    holds = lambda place: (F.col("n_below") <= place) & (place < F.col("n_below") + F.col("n_at"))
+    n = F.col("n_total")
+    middle = lambda place: F.max(F.when(holds(F.floor(place)), F.col("gap")))
+    hour = F.lit(float(HOUR_US))
+    gaps = counts.groupBy("team_id").agg(
+        (F.sum(F.col("gap") * F.col("n_at")) / F.sum("n_at") / hour).alias("mean_gap_h"),
+        ((middle((n - 1) / 2) + middle(n / 2)) / 2 / hour).alias("median_gap_h"), (F.max("gap") / hour).alias("max_gap_h"))
+    days = s.groupBy("team_id", F.to_date("submitted_ts").alias("day")).agg(F.count("*").alias("n"))
+    teams = days.groupBy("team_id").agg(F.sum("n").alias("n_subs"), F.count("*").alias("n_days"),
+                                        F.count_if(F.col("n") >= daily_limit).alias("n_limit_days"))
+    return teams.join(gaps, "team_id", "left").select(
+        "team_id", "n_subs", "mean_gap_h", "median_gap_h", "max_gap_h", "n_days", "n_limit_days",
+        (F.col("n_limit_days") / F.col("n_days")).alias("limit_share"))
+
+
+def team_submission_cadence(spark: SparkSession, base: str) -> DataFrame:
+    """Per team: gaps between its submissions, and the share of days at the daily limit."""
+    return team_submission_cadence_frame(Tables(spark, base).submissions)

@@ -136,6 +136,30 @@ def product_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
     return product_cooccurrence_frame(Tables(spark, base).activity)
 
 
+def product_substitution_pairs_frame(activity: DataFrame) -> DataFrame:
+    """In a session, a product replaces another that was viewed but not bought
+    when it was bought after the first view of the other.
+
+    Each session is first reduced to one row for each product, so that only
+    products viewed in vain meet products bought.
+    """
+    ev = first_arrivals(activity, ["action", "product_id", "event_ts", "session_id"]).withColumn("action", clean_action())
+    at = lambda action: F.when(F.col("action") == action, F.col("event_ts"))
+    seen = ev.filter(F.col("product_id").isNotNull() & F.col("action").isin("view", "buy")).groupBy("session_id", "product_id").agg(
+        F.min(at("view")).alias("viewed"), F.max(at("buy")).alias("bought"))
+    left = seen.filter(F.col("bought").isNull()).select("session_id", F.col("product_id").alias("x"), "viewed")
+    taken = seen.filter(F.col("bought").isNotNull()).select("session_id", F.col("product_id").alias("y"), "bought")
+    swaps = left.join(taken, "session_id").filter(F.col("bought") > F.col("viewed"))
+    upward = F.col("x") < F.col("y")
+    return swaps.groupBy(F.least("x", "y").alias("product_a"), F.greatest("x", "y").alias("product_b")).agg(
+        F.count_if(upward).alias("n_b_for_a"), F.count_if(~upward).alias("n_a_for_b"), F.count("*").alias("n_sessions"))
+
+
+def product_substitution_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products of which one was viewed and the other bought, counted over sessions each way."""
+    return product_substitution_pairs_frame(Tables(spark, base).activity)
+
+
 MINHASH_BANDS, MINHASH_ROWS = 50, 3
 MIN_BUYERS = 5
 

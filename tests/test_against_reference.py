@@ -9,7 +9,7 @@ import pytest
 
 from podium.sources import ingest
 from podium.plans import (cleaning, demand, encoding, ensemble, evaluation, features, folds, leaderboard, recommend,
-                          store)
+                          store, targets)
 from support import check_against_reference
 
 JOBS = [
@@ -78,6 +78,11 @@ JOBS = [
     ("recommend_top12", recommend.recommend_top12, ["member_id", "rank"]),
     ("map_at_12", recommend.map_at_12, ["n_members"]),
     ("product_cooccurrence", recommend.product_cooccurrence, ["product_a", "product_b"]),
+    ("product_substitution_pairs", recommend.product_substitution_pairs, ["product_a", "product_b"]),
+    ("member_next_purchase_window", targets.member_next_purchase_window, ["member_id"]),
+    ("purchase_snapshot_table", targets.purchase_snapshot_table, ["snapshot", "member_id"]),
+    ("run_feature_set_ablation", evaluation.run_feature_set_ablation, ["feature_set"]),
+    ("team_submission_cadence", leaderboard.team_submission_cadence, ["team_id"]),
     ("feature_drift_psi", features.feature_drift_psi, ["feature"]),
     ("ingest_activity", ingest.ingest_activity, ["event_id"]),
     ("ingest_members", ingest.ingest_members, ["member_id"]),
@@ -96,6 +101,7 @@ ZONE_JOBS = [
     ("member_feature_table", features.member_feature_table, ["member_id"]),
     ("event_lag_features", features.event_lag_features, ["event_id"]),
     ("team_progress_curve", leaderboard.team_progress_curve, ["team_id", "day"]),
+    ("purchase_snapshot_table", targets.purchase_snapshot_table, ["snapshot", "member_id"]),
 ]
 
 
