@@ -20,7 +20,7 @@ from podium.operators.cumulative import value_counts_below
 from podium.operators.dedupe import first_arrivals
 from podium.operators.sequence import BUCKET_US, DAY_US, HOUR_US, sums_before, with_neighbors, with_running_sum
 from podium.plans.cleaning import catalog
-from podium.session import new_output_dir
+from podium.session import materialize, new_output_dir
 from podium.sources.tables import Tables
 
 
@@ -126,6 +126,7 @@ def rfm_scores_frame(members: DataFrame, activity: DataFrame) -> DataFrame:
         days_between(F.max("event_ts"), F.col("cutoff_ts")).alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(sum_money("amount"), zero_money()).alias("monetary"))
+    rfm = materialize(rfm)  # each score reads it twice
     rfm = quintile_score(rfm, "recency_days", "r_score", larger_is_better=False)
     rfm = quintile_score(rfm, "frequency", "f_score", larger_is_better=True)
     rfm = quintile_score(rfm, "monetary", "m_score", larger_is_better=True)

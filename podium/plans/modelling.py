@@ -35,6 +35,8 @@ SEED = 20260601
 # separate indicator.
 LOG_FEATURES = ["n_events", "n_buy", "n_return", "spend", "n_products", "n_sessions"]
 PLAIN_FEATURES = ["age", "income", "tenure_days", "days_since_last"]
+# Countries are dealt to this many indicators by a hash.
+COUNTRY_INPUTS = 16
 
 
 def model_inputs(table: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -58,9 +60,18 @@ def model_inputs(table: DataFrame) -> tuple[DataFrame, list[str]]:
     for v in PLANS:
         cols.append((F.coalesce(F.col("plan"), F.lit("")) == v).cast("double").alias(f"f_pl_{v}"))
         names.append(f"f_pl_{v}")
+    for v in range(COUNTRY_INPUTS):
+        cols.append(F.coalesce(F.pmod(F.xxhash64("country"), F.lit(COUNTRY_INPUTS)) == v, F.lit(False)).cast("double").alias(f"f_co_{v}"))
+        names.append(f"f_co_{v}")
     return table.select("*", *cols), names
 
 
+def member_feature(name: str) -> str:
+    """The column of the feature table that the model input ``name`` is made from."""
+    by_value = {"f_ch_": "channel", "f_pl_": "plan", "f_co_": "country"}
+    return by_value.get(name[:5]) or name.removeprefix("f_").removesuffix("_missing")
+
+
 def logistic() -> LogisticRegression:
     return LogisticRegression(maxIter=50, tol=1e-5, regParam=1e-3, elasticNetParam=0.0)
 
@@ -203,7 +214,7 @@ def gbdt_feature_importance_frame(spark: SparkSession, table: DataFrame) -> Data
     for f in range(N_FOLDS):
         model = gbdt().fit(data.filter(F.col("fold") != f))
         imp = model.featureImportances.toArray()
-        rows += [(feats[i], f, float(imp[i])) for i in range(len(feats))]
+        rows += [(member_feature(c), f, float(v)) for c, v in zip(feats, imp)]
         scored.append(model.transform(data.filter(F.col("fold") == f))
                       .select("fold", vector_to_array("probability")[1].alias("pred"), F.col("label").alias("target")))
     allp = scored[0]
@@ -211,7 +222,8 @@ def gbdt_feature_importance_frame(spark: SparkSession, table: DataFrame) -> Data
         allp = allp.unionByName(s)
     cv_auc = auc_by_group(allp.withColumn("_all", F.lit(1)), ["_all"]).select("auc").collect()[0][0]
     imp = spark.createDataFrame(rows, "feature string, fold int, importance double")
-    agg = imp.groupBy("feature").agg(F.avg("importance").alias("importance"),
+    # A feature has all that its inputs add to a model.
+    agg = imp.groupBy("feature", "fold").agg(F.sum("importance").alias("importance")).groupBy("feature").agg(F.avg("importance").alias("importance"),
                                      F.stddev_samp("importance").alias("importance_sd"))
     ranked = prefix_sums(agg.withColumn("_one", F.lit(1)), [], [F.col("importance").desc(), F.col("feature")],
                          ["_one"])
@@ -238,8 +250,8 @@ def permutation_importance_frame(spark: SparkSession, table: DataFrame, seed: in
     Members are placed in a seeded hash order and each takes its donor
     values from the member a fixed, seeded number of places further along
     (cyclically): a random pairing made by one equi-join, never by gathering
-    rows. Each feature is permuted on its own while the others keep their
-    values. The fold models are logistic, so the permuted held-out scores
+    rows. Each feature is permuted with all its inputs while the others keep
+    their values. The fold models are logistic, so the permuted held-out scores
     are the fitted linear scores with one term swapped, computed for all
     features in the same pass; nothing is refitted.
     """
@@ -270,9 +282,12 @@ def permutation_importance_frame(spark: SparkSession, table: DataFrame, seed: in
         z = z + F.element_at(w, i + 1) * F.col(c)
     x = x.withColumn("_z", z)
     scores = [F.struct(F.lit("").alias("feature"), F.col("_z").alias("score"))]
-    for i, c in enumerate(feats):
-        swapped = F.col("_z") + F.element_at(w, i + 1) * (F.col(f"d_{c}") - F.col(c))
-        scores.append(F.struct(F.lit(c).alias("feature"), swapped.alias("score")))
+    for feature in dict.fromkeys(map(member_feature, feats)):
+        swapped = F.col("_z")
+        for i, c in enumerate(feats):
+            if member_feature(c) == feature:
+                swapped = swapped + F.element_at(w, i + 1) * (F.col(f"d_{c}") - F.col(c))
+        scores.append(F.struct(F.lit(feature).alias("feature"), swapped.alias("score")))
     long = x.select("target", F.explode(F.array(*scores)).alias("s")).select("s.feature", "s.score", "target")
     aucs = auc_by_group(long, ["feature"], "score").select("feature", "auc")
     base_auc = aucs.filter(F.col("feature") == "").select(F.col("auc").alias("auc_base"))
