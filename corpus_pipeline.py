@@ -18,6 +18,10 @@ from podium.llm.line_dedup import drop_repeated_lines
 from podium.llm.vocabularies import vocabulary
 from podium.session import new_output_dir
 
+#: Documents are near-duplicates when their sets of shingles of so many words
+#: have at least this Jaccard similarity in percent.
+NEAR_WORDS, NEAR_PERCENT = 5, 80
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or without a letter."""
@@ -35,7 +39,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    copies = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
+    copies = near_duplicates(docs, percent=NEAR_PERCENT, width=NEAR_WORDS).filter("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -79,13 +79,13 @@ def signatures(own: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
-    """The sorted set of word shingles of each text; A-Z count as a-z."""
+def shingle_sets(texts: list[bytes | None], width: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """The sorted set of shingles of ``width`` words of each text; A-Z count as a-z."""
     out = []
     texts = [t or b"" for t in texts]
     for begin, end in chunks(texts):
         words = hash_words(texts[begin:end], lower=True)
-        out += [np.unique(shingles(words.hashes[a:b], SHINGLE_WORDS)) for a, b in zip(words.offsets[:-1], words.offsets[1:])]
+        out += [np.unique(shingles(words.hashes[a:b], width)) for a, b in zip(words.offsets[:-1], words.offsets[1:])]
     return out
 
 
@@ -127,17 +127,18 @@ def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT,
+                    width: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document: the
     size of its shingle set and the smallest id in its group.
 
-    A document of one or two words has one shingle. A null text or one without
+    A document of fewer than ``width`` words has one shingle. A null text or one without
     words has none and is linked with nothing. A row with a null id is a group
     of its own without an id. Rows with equal ids are one document in the
     groups; the links of all their texts count.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    of_sets = lambda table, ddl, f: add_text_columns(table, "text", ddl, lambda: lambda t: [[f(s) for s in shingle_sets(t)]], keep=["doc_id"])
+    of_sets = lambda table, ddl, f: add_text_columns(table, "text", ddl, lambda: lambda t: [[f(s) for s in shingle_sets(t, width)]], keep=["doc_id"])
     signed = of_sets(texts.filter("doc_id is not null"), "signatures array<long>", lambda s: signatures(s, percent).view(np.int64) if len(s) else [])
     signed = signed.select(F.col("doc_id").alias("id"), F.explode("signatures").alias("signature"))
     same = Window.partitionBy("signature")

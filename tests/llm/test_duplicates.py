@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from podium.llm import contamination, jaccard, line_dedup
 from podium.llm.components import components
 
@@ -12,10 +13,10 @@ def words(rng, n):
     return [f"w{rng.randrange(5000)}" for _ in range(n)]
 
 
-def groups_by_force(texts, percent):
+def groups_by_force(texts, percent, width=3):
     def shingles(text):
         w = (text or "").split()
-        return {tuple(w[i:i + 3]) for i in range(len(w) - 2)} or ({tuple(w)} if w else set())
+        return {tuple(w[i:i + width]) for i in range(len(w) - width + 1)} or ({tuple(w)} if w else set())
 
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
     for i in range(len(texts)):
@@ -26,7 +27,8 @@ def groups_by_force(texts, percent):
     return [len(s) for s in sets], group
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
+def test_groups_equal_brute_force(spark, width, percent):
     rng = random.Random(3)
     texts = [None, "", " \n", "one", "one", "one two", "two one", "a b c", "a b c"]
     for size in (8, 11, 12, 20, 30, 60, 200):
@@ -38,12 +40,19 @@ def test_groups_equal_brute_force(spark):
                 base[rng.randrange(len(base))] = f"x{rng.randrange(10**6)}"
             texts.append(" ".join(base))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = sorted(jaccard.near_duplicates(docs).collect())
-    sizes, groups = groups_by_force(texts, 90)
+    rows = sorted(jaccard.near_duplicates(docs, percent=percent, width=width).collect())
+    sizes, groups = groups_by_force(texts, percent, width)
     assert [r.n_shingles for r in rows] == sizes
     assert [r.component_id for r in rows] == groups
 
 
+def test_pipeline_drops_copies_with_a_few_changed_words(spark):
+    text = words(random.Random(8), 200)
+    copy = [f"x{i}" if i in (40, 80, 120, 160) else w for i, w in enumerate(text)]  # 176 of 216 shingles of five words in common
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(copy)), (3, "something else")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_groups_of_odd_tables(spark):
     schema = "doc_id long, text string, component_id string"
     assert jaccard.near_duplicates(spark.createDataFrame([], schema)).count() == 0
