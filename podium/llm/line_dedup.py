@@ -7,19 +7,35 @@ line with the smallest hash is a fingerprint. A repeated run of at least a
 window's length must share a fingerprint with the earlier one, so only the
 runs around fingerprints that occur twice are compared. Overlapping repeated
 runs join into one of any length.
+
+A long passage repeats wherever its lines break and whatever text its first and
+last lines are joined to. It is found in the same way with words in place of
+lines, and cut out of the lines that hold it. Neighbouring passages with the
+same fingerprint are compared as one stretch first. Only where a fingerprint has
+different stretches are their passages compared one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.llm.batches import add_text_columns
+from podium.llm.words import chunks, hash_words, mix, shingles
 from podium.session import materialize
 
 #: Shortest run of lines that is removed. Blank lines don't count.
 RUN_LINES = 3
 #: A single line of at least this many words or characters is removed by itself.
 LONG_LINE_WORDS, LONG_LINE = 50, 300
+#: Passages are made of this many parts of this many words. One of 51 words or
+#: more is removed wherever it stands.
+PARTS, PART_WORDS = 3, 17
+PASSAGE_WORDS = PARTS * PART_WORDS
 
 
 def _line_hashes(text: Column) -> Column:
@@ -65,23 +81,142 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return later.select("doc_id", F.explode("places").alias("place")).groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
+def _passages(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of the passage that begins at each word. Then for each stretch of
+    passages with one fingerprint, the smallest hash of the parts that begin in
+    them: its first passage, the fingerprint, and a hash of all its passages."""
+    n = len(words) - PASSAGE_WORDS + 1
+    if n < 1:
+        none = np.zeros(0, np.int64)
+        return none, none, none, none
+    parts = shingles(words, PART_WORDS)
+    whole = np.zeros(n, np.uint64)
+    for k in range(PARTS):
+        whole = mix(whole + parts[k * PART_WORDS:k * PART_WORDS + n])
+    least, width, window = parts, 1, PASSAGE_WORDS - PART_WORDS + 1
+    while 2 * width <= window:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    least = np.minimum(least[:n], least[window - width:])
+    begins = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+    return whole.view(np.int64), begins, least[begins].view(np.int64), mix(np.add.reduceat(whole, begins)).view(np.int64)
+
+
+def _among(whole: np.ndarray, begins: np.ndarray, stretches: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each passage lies in a stretch whose hash is among ``hashes``."""
+    return np.repeat(np.isin(stretches, hashes), np.diff(begins, append=len(whole)))
+
+
+def _passages_of(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, ...]]:
+    texts = [t or b"" for t in texts]
+    for begin, end in chunks(texts):
+        words = hash_words(texts[begin:end], lower=False)
+        yield from (_passages(words.hashes[a:b]) for a, b in zip(words.offsets[:-1], words.offsets[1:]))
+
+
+def _with_first(rows: DataFrame) -> DataFrame:
+    """``rows`` (``doc_id``, ``hash``) whose hash is in several documents, with the ``first`` of them."""
+    ids = rows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return rows.join(ids.filter("first < last").drop("last"), "hash")
+
+
+def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id`` and ``passages``, the hashes of its passages and stretches
+    that stand in earlier documents, for each document that has any."""
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
+    stretches = materialize(add_text_columns(texts, "text", "print array<long>, hash array<long>",
+                                             lambda: lambda t: list(zip(*[x[2:] for x in _passages_of(t)])) or [[], []], ["doc_id"]))
+    stretches = stretches.select("doc_id", F.explode(F.arrays_zip("print", "hash")).alias("at")).select("doc_id", "at.print", "at.hash")
+    prints = stretches.groupBy("print").agg(*[f(c).alias(f"{n}_{c}") for c in ("doc_id", "hash") for n, f in (("low", F.min), ("high", F.max))])
+    prints = prints.filter("low_doc_id < high_doc_id").select("print", (F.col("low_hash") < F.col("high_hash")).alias("differ"))
+    shared = materialize(stretches.join(prints, "print").select("doc_id", "hash", "differ"))
+    equal = _with_first(shared.select("doc_id", "hash")).filter("doc_id > first").select("doc_id", "hash")
+    # The first document with a stretch stands for all others that have it.
+    differing = shared.filter("differ").groupBy("hash").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found, hashes = batch.columns
+            near = [np.unique(whole[_among(whole, begins, own, h.values.to_numpy())])
+                    for (whole, begins, _, own), h in zip(_passages_of(found.to_pylist()), hashes)]
+            yield pa.RecordBatch.from_arrays([ids, pa.array(near, pa.list_(pa.int64()))], names=["doc_id", "near"])
+
+    open_texts = texts.join(materialize(differing), "doc_id").select("doc_id", F.col("text").cast("binary"), "hashes")
+    near = materialize(open_texts.mapInArrow(compare, open_texts.select("doc_id", F.col("hashes").alias("near")).schema))
+    single = _with_first(near.select("doc_id", F.explode("near").alias("hash"))).filter("doc_id > first").select("doc_id", "hash")
+    return equal.unionByName(single).groupBy("doc_id").agg(F.collect_set("hash").alias("passages"))
+
+
+def _cut(text: bytes, places: list[int], starts: np.ndarray, gone: np.ndarray) -> tuple[bytes, int]:
+    """``text`` without the lines at ``places`` and the words that are ``gone``, and the number of lines that lost text."""
+    lines = text.split(b"\n")
+    begins = np.cumsum([0] + [len(x) + 1 for x in lines])
+    line = np.searchsorted(begins, starts, "right") - 1
+    dropped = set(places)
+    for i in np.unique(line[gone]).tolist():
+        a, b = np.searchsorted(line, (i, i + 1))
+        stay = np.flatnonzero(~gone[a:b]) + a
+        if i in dropped or not len(stay):
+            dropped.add(i)
+            continue
+        # What stays keeps its own spaces; a gap takes those on its right.
+        runs = np.split(stay, np.flatnonzero(np.diff(stay) > 1) + 1)
+        pieces = [text[starts[x[0]] if x[0] > a else begins[i]:starts[x[-1] + 1] if x[-1] + 1 < b else begins[i + 1] - 1] for x in runs]
+        lines[i] = b"".join(pieces[:-1]) + (pieces[-1].rstrip() if gone[b - 1] else pieces[-1])
+    return b"\n".join(x for i, x in enumerate(lines) if i not in dropped), len(dropped | set(line[gone].tolist()))
+
+
+def _remove(texts: list[bytes | None], places: list[list[int] | None], passages: list[np.ndarray | None]) -> Iterator[tuple[bytes | None, int]]:
+    """Each text without its lines at ``places``, its ``passages`` and those that repeat within it.
+    A text whose ``passages`` are null stays as it is."""
+    for begin, end in chunks([t or b"" for t in texts]):
+        words = hash_words([t or b"" for t in texts[begin:end]], lower=False)
+        for i, a, b, at in zip(range(begin, end), words.offsets[:-1], words.offsets[1:], words.text_starts):
+            if texts[i] is None or passages[i] is None:
+                yield texts[i], 0
+                continue
+            whole, begins, _, stretches = _passages(words.hashes[a:b])
+            again = np.ones(len(whole), bool)
+            again[np.unique(whole, return_index=True)[1]] = False
+            if len(passages[i]):
+                again |= np.isin(whole, passages[i]) | _among(whole, begins, stretches, passages[i])
+            if not places[i] and not again.any():
+                yield texts[i], 0
+                continue
+            edges = np.zeros(b - a + 1, np.int64)
+            found = np.flatnonzero(again)
+            edges[found] += 1
+            edges[found + PASSAGE_WORDS] -= 1
+            yield _cut(texts[i], places[i] or [], words.starts[a:b] - at, np.cumsum(edges[:-1]) > 0)
+
+
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = RUN_LINES) -> DataFrame:
-    """``docs`` without repeated runs, and ``n_removed``, the lines taken out.
+    """``docs`` without repeated runs and passages, and ``n_removed``, the
+    lines taken out, whole or in part.
 
-    The first occurrence of every line stays. A null text or id keeps its row
+    The first occurrence of everything stays. A null text or id keeps its row
     unchanged with ``n_removed`` 0. Rows that share an id count as one document
     and lose the same lines. An input column ``n_removed`` is replaced.
     """
     kept = [c for c in docs.columns if c != "n_removed"]
-    gone = repeated_lines(docs, doc_id, text, width).select(F.col("doc_id").alias("_id"), F.col("places").alias("_gone"))
-    # Split before the join, so that the lines are at hand when some are picked.
-    split = docs.select(*[c for c in kept if c != text], F.split(text, "\n", -1).alias("_lines"))
-    joined = split.join(gone, F.col(doc_id) == F.col("_id"), "left")
-    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
-    lines = F.when(F.col("_gone").isNull(), F.col("_lines")).otherwise(F.transform(places, lambda i: F.get("_lines", i)))
-    rebuilt = F.array_join(lines, "\n").alias(text)
-    return joined.select(*[rebuilt if c == text else F.col(c) for c in kept],
-                         F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_removed"))
+    lines = repeated_lines(docs, doc_id, text, width).select(F.col("doc_id").alias("_id"), "places")
+    passages = repeated_passages(docs, doc_id, text).select(F.col("doc_id").alias("_id"), "passages")
+    gone = lines.join(passages, "_id", "full").select("_id", F.col("places").alias("_places"), F.col("passages").alias("_passages"))
+    none = F.array().cast("array<long>")
+    joined = docs.select(kept).join(gone, F.col(doc_id) == F.col("_id"), "left").select(
+        *[F.col(c).cast("binary").alias(c) if c == text else F.col(c) for c in kept], "_places",
+        F.when(F.col(doc_id).isNotNull(), F.coalesce("_passages", none)).alias("_passages"))
+    at = kept.index(text)
+
+    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, places, found = batch.columns
+            found = [p.values.to_numpy() if p.is_valid else None for p in found]
+            rows = list(_remove(columns[at].to_pylist(), places.to_pylist(), found))
+            columns[at] = pa.array([t for t, _ in rows], pa.binary())
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([n for _, n in rows], pa.int32())], names=[*kept, "n_removed"])
+
+    rebuilt = joined.mapInArrow(rebuild, joined.select(*kept, F.lit(0).alias("n_removed")).schema)
+    return rebuilt.select(*[F.col(c).cast("string").alias(c) if c == text else F.col(c) for c in kept], "n_removed")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,6 +96,34 @@ def test_repeated_lines_equal_brute_force(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_long_passages_go_wherever_lines_break(spark):
+    rng = random.Random(6)
+    a, b, c = (" ".join(words(rng, n)) for n in (37, 40, 50))
+    texts = {1: f"{a}\n{b}", 2: f"mine\n{a}\n{b}\nalso mine", 3: f"before {a}\n{b} after  it", 4: f"é {a} {b}\n\nend ",
+             5: f"{c} one", 6: f"{c} two", 7: f"x {a} {b} y {a} {b}", 8: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: (texts[1], 0), 2: ("mine\nalso mine", 2), 3: ("before\nafter  it", 2), 4: ("é\n\nend ", 1),
+                   5: (texts[5], 0), 6: (texts[6], 0), 7: ("x y", 1), 8: (None, 0)}
+    within = spark.createDataFrame([(1, f"{a} {b}\nand {a} {b}"), (None, f"{a} {b} {a} {b}")], "doc_id long, text string")
+    assert {r.text for r in line_dedup.drop_repeated_lines(within).collect()} == {f"{a} {b}\nand", f"{a} {b} {a} {b}"}
+
+
+def test_no_long_passage_of_an_earlier_document_stays(spark):
+    rng = random.Random(7)
+    pool, texts = words(rng, 400), []
+    for i in range(60):
+        cuts = [(rng.randrange(330), rng.randrange(45, 70)) for _ in range(3)]
+        texts.append(" ".join(w for k, (at, n) in enumerate(cuts) for w in [*pool[at:at + n], f"own{i}.{k}"]))
+    seen, want = {}, []
+    for i, text in enumerate(texts):
+        w = text.split()
+        gone = {k + j for k in range(len(w) - 50) if seen.setdefault(tuple(w[k:k + 51]), (i, k)) != (i, k) for j in range(51)}
+        want.append(" ".join(x for k, x in enumerate(w) if k not in gone))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in sorted(line_dedup.drop_repeated_lines(docs).collect())] == want != texts
+
+
 @pytest.mark.parametrize("length", [5, 9, 17, 40, 70])
 def test_items_are_found_in_long_documents(spark, length):
     rng = random.Random(length)
