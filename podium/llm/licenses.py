@@ -42,7 +42,7 @@ TEMPLATES = {
 }
 #: Share of a template's words that a block must have.
 MIN_CONTAINMENT = 0.8
-#: Lines are compared in blocks of this many words, each half over the next.
+#: A notice is looked for in every run of this many words, wherever lines break.
 BLOCK_WORDS = 64
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -92,25 +92,28 @@ def template_prefixes(words: DataFrame, threshold: float = MIN_CONTAINMENT) -> l
     return out
 
 
-def find_notices(lines: DataFrame, templates: list[tuple[int, str, list[str], dict[str, int]]], threshold: float = MIN_CONTAINMENT) -> DataFrame:
+def find_notices(texts: DataFrame, templates: list[tuple[int, str, list[str], dict[str, int]]], threshold: float = MIN_CONTAINMENT) -> DataFrame:
     """``doc_id``, ``label`` and ``containment`` of the blocks that meet a template.
 
-    ``lines`` has the spaced words of single lines (``doc_id``, ``line``).
+    ``texts`` has the spaced words of whole texts (``doc_id``, ``words``). They
+    are cut into stretches that hold every block between them; only in
+    stretches with enough of a template's words are all blocks compared.
     """
     rows = [(number, label, order, word, place) for number, label, order, prefix in templates for word, place in prefix.items()]
-    prefixes = lines.sparkSession.createDataFrame(rows, "template int, label string, order array<string>, word string, place int")
-    words = F.split(F.btrim("line"), " ")
-    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - BLOCK_WORDS // 2, F.lit(1)), F.lit(BLOCK_WORDS // 2))
-    blocks = (lines.select("doc_id", words.alias("all"))
-              .select("doc_id", F.explode(F.transform(starts, lambda s: F.slice("all", s, BLOCK_WORDS))).alias("block"))
-              .select("doc_id", F.array_distinct("block").alias("block")))
+    prefixes = texts.sparkSession.createDataFrame(rows, "template int, label string, order array<string>, word string, place int")
+    step = BLOCK_WORDS // 2
+    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - BLOCK_WORDS, F.lit(1)), F.lit(step))
+    stretches = (texts.select("doc_id", F.split(F.btrim("words"), " ").alias("all"))
+                 .select("doc_id", F.explode(F.transform(starts, lambda s: F.slice("all", s, BLOCK_WORDS + step))).alias("stretch")))
     needed = F.ceil(F.lit(threshold) * F.size("order"))
     rare = F.array(*[F.lit(w) for w in sorted({r[3] for r in rows})])
-    candidates = (blocks.withColumn("word", F.explode(F.array_intersect("block", rare)))
+    candidates = (stretches.withColumn("word", F.explode(F.array_intersect("stretch", rare)))
                   .join(F.broadcast(prefixes), "word")  # a few rows for each template
-                  .filter(F.size("block") >= needed)  # length filter
-                  .filter(F.size("order") - F.col("place") >= needed))  # place filter
-    share = F.size(F.array_intersect("block", "order")) / F.size("order")
+                  .filter(F.size("order") - F.col("place") >= needed)  # place filter
+                  .filter(F.size(F.array_intersect("order", "stretch")) >= needed))
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size("stretch") - BLOCK_WORDS + 1, F.lit(1))),
+                         lambda s: F.size(F.array_intersect("order", F.slice("stretch", s, BLOCK_WORDS))))
+    share = F.array_max(blocks) / F.size("order")
     return candidates.select("doc_id", "label", share.alias("containment")).filter(F.col("containment") >= threshold)
 
 
@@ -130,15 +133,14 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     may_grant = F.lit(False)
     for w in rare:
         may_grant = may_grant | F.contains("words", F.lit(f" {w} "))
-    lines = F.when(may_grant, F.filter(F.transform(F.split("text", "\n"), spaced_words), lambda x: x != " "))
     scanned = texts.withColumn("words", spaced_words(F.col("text")))
     scanned = materialize(scanned.select("doc_id", F.greatest(_spaces(F.col("words")) - 1, F.lit(0)).alias("n_words"),
-                                         *[c.alias(n) for n, c in _phrase_columns(F.col("words")).items()], lines.alias("lines")))
-    found = (find_notices(scanned.select("doc_id", F.explode("lines").alias("line")), templates)
+                                         *[c.alias(n) for n, c in _phrase_columns(F.col("words")).items()], F.when(may_grant, F.col("words")).alias("words")))
+    found = (find_notices(scanned.filter("words is not null").select("doc_id", "words"), templates)
              .groupBy("doc_id").agg(F.collect_set("label").alias("granted"), F.max("containment").alias("containment"))
              .withColumnRenamed("doc_id", "_id"))
     labels = F.array_sort(F.array_union("base", F.coalesce("granted", F.array().cast("array<string>"))))
-    return (scanned.drop("lines").join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    return (scanned.drop("words").join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
             .select("doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base", ",").alias("base_labels"),
                     F.array_join(labels, ",").alias("labels"),
                     F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))).alias("score")))

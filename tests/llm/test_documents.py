@@ -72,6 +72,16 @@ def test_licenses(spark):
     assert (got[6].base_labels, got[6].labels, got[6].score > 0.8) == ("", "mit", True)
 
 
+def test_notices_wrapped_over_lines(spark):
+    notices = {"mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation "
+                      "files (the \"Software\"), to deal\n# in the Software without restriction",
+               "bsd": "Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the "
+                      "following conditions\n# are met:"}
+    docs = [(label, "word " * n + "\n# " + notice + "\n" + "word " * 70) for label, notice in notices.items() for n in (0, 20, 45, 64)]
+    rows = licenses.scan_licenses(spark.createDataFrame(docs, "doc_id string, text string")).collect()
+    assert len(rows) == 8 and all(r.labels == r.doc_id and r.score == 1 for r in rows)
+
+
 @pytest.fixture(scope="module")
 def speech(spark):
     rng = random.Random(4)
