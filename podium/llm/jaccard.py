@@ -68,8 +68,14 @@ def _part_signatures(own: np.ndarray, parts: int, label: int, depth: int = 0) ->
 
 def signatures(own: np.ndarray, percent: int) -> np.ndarray:
     """The signatures of a sorted set of shingles: one for the set as a whole
-    and those of its parts, in its own band and together with the next."""
+    and those of its parts, in its own band and together with the next.
+
+    Below 90 percent parts get so small that many are empty. There the smallest
+    shingles are the signatures: similar sets have so many in common that one
+    of them is among the first of both."""
     whole = mix(own.sum(keepdims=True) + np.uint64(len(own)))
+    if percent < 90:
+        return np.concatenate([whole, own[:len(own) * (100 - percent) // 100 + 1]])
     out, tops = [whole], band_tops(percent)
     band = int(np.searchsorted(tops, len(own)))
     for label in (band, band + 1):

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -53,6 +54,12 @@ def test_pipeline_drops_copies_with_a_few_changed_words(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_long_documents_have_fewer_signatures_than_shingles(percent):
+    own = np.unique(np.random.default_rng(1).integers(0, 2**64, 5000, dtype=np.uint64))
+    assert len(jaccard.signatures(own, percent)) < len(own)
+
+
 def test_groups_of_odd_tables(spark):
     schema = "doc_id long, text string, component_id string"
     assert jaccard.near_duplicates(spark.createDataFrame([], schema)).count() == 0
