@@ -108,7 +108,7 @@ class WordEncoder:
 
 
 @lru_cache(1)
-def _encoder(spec: str) -> WordEncoder:
+def word_encoder(spec: str) -> WordEncoder:
     """The encoder of this Python process; later tasks find the words that it knows."""
     return WordEncoder(spec)
 
@@ -170,7 +170,7 @@ def write_sequences(docs: DataFrame, tokenizer: str, folder: str, end_id: int, d
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        encoder = _encoder(spec.value)
+        encoder = word_encoder(spec.value)
         part = TaskContext.get().partitionId()
         system, base = _file_system(folder)
         system.create_dir(base, recursive=True)
