@@ -9,7 +9,7 @@ one hash can check any single document with the nodes beside its path.
 The levels are written as rows that know their parent. A recursive query then
 climbs from the leaves to the root, hashing each document as it was received
 with its siblings. Leaves of one run have everything above it in common, so a
-run climbs as one row that holds a hash for each of its leaves.
+run climbs as one row that holds the different hashes of its leaves.
 """
 
 from __future__ import annotations
@@ -29,19 +29,17 @@ RUN = 16
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 #: The tree over the sources' roots; those of the sources count from 0.
 TOP = -1
-NODES = "id string, parent string, slot int, children array<binary>"
+NODES = "id string, parent string, slot int, children binary"
 
 CLIMB = """
 WITH RECURSIVE climb(run, parent, slot, folded, above) AS (
   SELECT run, parent, slot, folded, above FROM {runs}
   UNION ALL
   SELECT run, parent, slot,
-         transform(folded, hash -> unhex(sha2(concat(before, lower(hex(hash)), after), 256))),
+         transform(folded, hash -> unhex(sha2(lower(hex(concat(before, hash, after))), 256))),
          concat(above, before, after)
   FROM (
-    SELECT run, n.parent, n.slot, folded, above,
-           array_join(transform(slice(children, 1, c.slot), x -> lower(hex(x))), '') AS before,
-           array_join(transform(slice(children, c.slot + 2, 16), x -> lower(hex(x))), '') AS after
+    SELECT run, n.parent, n.slot, folded, above, substring(children, 1, 32 * c.slot) AS before, substring(children, 32 * c.slot + 33) AS after
     FROM climb c JOIN {nodes} n ON n.id = c.parent
   )
 )
@@ -50,14 +48,19 @@ SELECT run, folded, above FROM climb WHERE parent IS NULL
 
 
 def _text(hashes: Column) -> Column:
-    """Binary hashes as hex text in a row."""
-    return F.array_join(F.transform(hashes, lambda x: F.lower(F.hex(x))), "")
+    """Binary hashes as hex text."""
+    return F.lower(F.hex(hashes))
 
 
 def _hash(text: Column) -> Column:
     return F.unhex(F.sha2(text.cast("binary"), 256))
 
 
+def _in_a_row(hashes: Column) -> Column:
+    """An array of hashes as one binary value."""
+    return F.unhex(F.array_join(F.transform(hashes, F.hex), ""))
+
+
 def leaf_hash(fields: Sequence[Column]) -> Column:
     """Hash of a document's ``fields``, each with its length in bytes, so that
     no two different documents give the same input. A null counts as ``-``."""
@@ -81,8 +84,9 @@ def _grow(nodes: DataFrame, level: int, n_trees: int, folder: str) -> DataFrame:
     most = nodes.agg(F.max("n")).first()[0] or 0
     while most > 1:
         level, most = level + 1, -(-most // RUN)
+        children = F.array_sort(F.collect_list(F.struct("place", "hash")))["hash"]  # at most RUN of them
         runs = nodes.filter("n > 1").groupBy("tree", F.floor(F.col("place") / RUN).alias("place"), F.ceil(F.col("n") / RUN).alias("n")).agg(
-            F.array_sort(F.collect_list(F.struct("place", "hash")))["hash"].alias("children"))  # at most RUN of them
+            _in_a_row(children).alias("children"))
         nodes = materialize(runs.withColumn("hash", _hash(_text(F.col("children")))))
         parent, slot = _parent(F.col("tree"), level, F.col("place"), F.col("n"), n_trees)
         nodes.select(F.concat_ws("/", "tree", F.lit(level), "place").alias("id"), parent.alias("parent"), slot.alias("slot"), "children").write.mode("append").parquet(folder)
@@ -131,28 +135,30 @@ def prove_documents(docs: DataFrame, received: Column, fields: Sequence[str] = F
     placed = join_null_safe(placed, trees, ["source"])
 
     # Runs of leaves. A source with one document has that leaf for its root.
-    inside = F.array_sort(F.collect_list(F.struct("place", "leaf", "doc_id", "changed")))  # at most RUN of them
-    runs = placed.groupBy("tree", F.floor(F.col("place") / RUN).alias("place"), "n").agg(inside.alias("leaves")).withColumn("alone", F.col("n") == 1)
-    runs = runs.withColumn("hash", F.when(F.col("alone"), F.col("leaves")[0]["leaf"]).otherwise(_hash(_text(F.col("leaves.leaf")))))
-    runs = materialize(runs.withColumn("n", F.ceil(F.col("n") / RUN)).withColumn("run", F.concat_ws("/", "tree", "place")))
+    leaves_ = F.array_sort(F.collect_list(F.struct("place", "leaf", "doc_id", "changed")))  # at most RUN of them
+    runs = placed.groupBy("tree", F.floor(F.col("place") / RUN).alias("place"), "n").agg(leaves_.alias("leaves"))
+    runs = runs.withColumn("all", _in_a_row(F.col("leaves.leaf"))).withColumn("alone", F.col("n") == 1)
+    up = lambda hashes: F.when(F.col("alone"), hashes).otherwise(_hash(_text(hashes)))
+    before = lambda i: F.substring("all", F.lit(1), 32 * i)
+    after = lambda i: F.substring("all", 32 * i + 33, F.lit(32 * RUN))
+    folded = F.transform("leaves", lambda x, i: up(F.concat(before(i), F.coalesce(x["changed"], x["leaf"]), after(i))))
+    runs = materialize(runs.select("tree", "place", F.ceil(F.col("n") / RUN).alias("n"), F.concat_ws("/", "tree", "place").alias("run"),
+                                   "leaves", "all", up(F.col("all")).alias("hash"), folded.alias("folded")))
     subroots = materialize(_grow(runs, 1, n_trees, folder))
     tops = subroots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("place"), F.lit(n_trees).cast("long").alias("n"), "hash")
-    root = _grow(tops, 0, n_trees, folder).select(F.lower(F.hex("hash"))).first()
+    root = _grow(tops, 0, n_trees, folder).select(_text(F.col("hash"))).first()
 
-    before = lambda i: _text(F.slice("leaves.leaf", F.lit(1), i))
-    after = lambda i: _text(F.slice("leaves.leaf", i + 2, F.lit(RUN)))
-    arrived = lambda x: F.coalesce(x["changed"], x["leaf"])
-    folded = F.transform("leaves", lambda x, i: F.when(F.col("alone"), arrived(x)).otherwise(
-        _hash(F.concat(before(i), F.lower(F.hex(arrived(x))), after(i)))))
+    # Leaves of a run that arrived unchanged climb with one hash.
     parent, slot = _parent(F.col("tree"), 1, F.col("place"), F.col("n"), n_trees)
-    start = runs.select("run", parent.alias("parent"), slot.alias("slot"), folded.alias("folded"), F.lit("").alias("above"))
+    start = runs.select("run", parent.alias("parent"), slot.alias("slot"), F.array_distinct("folded").alias("folded"), F.lit(b"").alias("above"))
     with _no_row_limit(spark):
         climbed = materialize(spark.sql(CLIMB, runs=start, nodes=spark.read.schema(NODES).parquet(folder)))
 
-    rows = (runs.select("run", "tree", "leaves").join(climbed, "run").join(subroots.select("tree", F.lower(F.hex("hash")).alias("subroot")), "tree"))
+    rows = (runs.select("run", "tree", "leaves", "all", F.col("folded").alias("first")).join(climbed, "run")
+            .join(subroots.select("tree", _text(F.col("hash")).alias("subroot")), "tree"))
     each = F.transform("leaves", lambda x, i: F.struct(
-        x["doc_id"].alias("doc_id"), F.lower(F.hex(x["leaf"])).alias("leaf"), F.sha2(F.concat(before(i), after(i), F.col("above")).cast("binary"), 256).alias("proof_sha256"),
-        F.lower(F.hex(F.col("folded")[i])).alias("folded_root")))
+        x["doc_id"].alias("doc_id"), _text(x["leaf"]).alias("leaf"), F.sha2(_text(F.concat(before(i), after(i), F.col("above"))).cast("binary"), 256).alias("proof_sha256"),
+        _text(F.element_at("folded", F.array_position(F.array_distinct("first"), F.col("first")[i]).cast("int"))).alias("folded_root")))
     rows = rows.select("subroot", F.explode(each).alias("x"))
     whole = F.lit(root[0] if root else None).cast("string")
     return rows.select("x.doc_id", "x.leaf", "subroot", whole.alias("root"), "x.proof_sha256", "x.folded_root", (F.col("x.folded_root") == whole).alias("verified"))
