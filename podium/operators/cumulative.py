@@ -20,9 +20,10 @@ from podium.session import materialize
 
 
 def prefix_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column], sums: Sequence[str],
-                ranges: int | None = None, inclusive: bool = False) -> DataFrame:
+                ranges: int | None = None, inclusive: bool = False, greatest: Sequence[str] = ()) -> DataFrame:
     """Add ``<s>_before`` for each column in ``sums``: its total over the rows
-    of the same group that come before this row in ``order``.
+    of the same group that come before this row in ``order``. Columns in
+    ``greatest`` get their greatest value over these rows instead, null without any.
 
     Rows sharing the whole ``order`` key are not distinguished: give each a
     unique key first, or aggregate ties away. With ``inclusive`` the row
@@ -37,13 +38,17 @@ def prefix_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column], su
     frame_end = Window.currentRow if inclusive else -1
     inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     prior = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = df.groupBy(*keys).agg(*[F.sum(s).alias(f"_{s}_tot") for s in sums])
-    totals = totals.select(*keys, *[F.coalesce(F.sum(f"_{s}_tot").over(prior), F.lit(0)).alias(f"_{s}_off") for s in sums])
-    df = df.select("*", *[F.coalesce(F.sum(s).over(inside), F.lit(0)).alias(f"_{s}_in") for s in sums])
+    totals = df.groupBy(*keys).agg(*[F.sum(s).alias(f"_{s}_tot") for s in sums], *[F.max(s).alias(f"_{s}_tot") for s in greatest])
+    totals = totals.select(*keys, *[F.coalesce(F.sum(f"_{s}_tot").over(prior), F.lit(0)).alias(f"_{s}_off") for s in sums],
+                           *[F.max(f"_{s}_tot").over(prior).alias(f"_{s}_off") for s in greatest])
+    df = df.select("*", *[F.coalesce(F.sum(s).over(inside), F.lit(0)).alias(f"_{s}_in") for s in sums],
+                   *[F.max(s).over(inside).alias(f"_{s}_in") for s in greatest])
     df = join_null_safe(df, totals, keys)
     for s in sums:
         df = df.withColumn(f"{s}_before", F.col(f"_{s}_off") + F.col(f"_{s}_in"))
-    return df.drop("_b", *[f"_{s}_in" for s in sums], *[f"_{s}_off" for s in sums])
+    for s in greatest:
+        df = df.withColumn(f"{s}_before", F.greatest(f"_{s}_off", f"_{s}_in"))
+    return df.drop("_b", *[f"_{s}_{end}" for s in (*sums, *greatest) for end in ("in", "off")])
 
 
 def value_counts_below(df: DataFrame, group: Sequence[str], value: str,

@@ -92,12 +92,14 @@ def recommend_top12(spark: SparkSession, base: str) -> DataFrame:
     return recommend_top12_frame(t.activity, t.products)
 
 
-def map_at_12_frame(activity: DataFrame, products: DataFrame, k: int = TOP_K) -> DataFrame:
+def map_at_12_frame(activity: DataFrame, products: DataFrame, k: int = TOP_K, recs: DataFrame | None = None) -> DataFrame:
+    """Score ``recs`` (``member_id``, ``rank``, ``product_id``), by default those of :func:`recommend_top12`."""
     actual = buys(activity).filter(F.col("member_id").isNotNull() & F.col("product_id").isNotNull()
                                    & in_period(HOLDOUT_START, HOLDOUT_END)) \
         .select("member_id", "product_id").distinct()
     sizes = actual.groupBy("member_id").agg(F.count(F.lit(1)).alias("_size"))
-    recs = recommend_top12_frame(activity, products, k=k).join(sizes, "member_id")
+    recs = recommend_top12_frame(activity, products, k=k) if recs is None else recs
+    recs = recs.join(sizes, "member_id")
     recs = recs.join(actual.withColumn("_rel", F.lit(1)), ["member_id", "product_id"], "left") \
         .withColumn("_rel", F.coalesce("_rel", F.lit(0)))
     # At most k rows per member.

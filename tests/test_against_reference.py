@@ -8,8 +8,8 @@ import os
 import pytest
 
 from podium.sources import ingest
-from podium.plans import (cleaning, demand, encoding, ensemble, evaluation, features, folds, leaderboard, recommend,
-                          store, targets)
+from podium.plans import (cleaning, demand, encoding, ensemble, evaluation, features, folds, leaderboard, provenance,
+                          recommend, store, targets)
 from support import check_against_reference
 
 JOBS = [
@@ -83,6 +83,7 @@ JOBS = [
     ("purchase_snapshot_table", targets.purchase_snapshot_table, ["snapshot", "member_id"]),
     ("run_feature_set_ablation", evaluation.run_feature_set_ablation, ["feature_set"]),
     ("team_submission_cadence", leaderboard.team_submission_cadence, ["team_id"]),
+    ("submission_provenance", provenance.submission_provenance, ["sub_id"]),
     ("feature_drift_psi", features.feature_drift_psi, ["feature"]),
     ("ingest_activity", ingest.ingest_activity, ["event_id"]),
     ("ingest_members", ingest.ingest_members, ["member_id"]),
