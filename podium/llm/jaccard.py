@@ -4,9 +4,11 @@ Two documents are linked when their shingle sets have a Jaccard similarity of
 at least a threshold; linked documents form groups. Candidates come from
 PartEnum signatures: sets are put in bands by size, so similar sets lie in the
 same or the next band, and two similar sets of a band differ in at most k
-shingles. The shingles are dealt to k + 1 parts by hash. As k differences can't
-touch all parts, similar sets agree in one whole part, and its hash is a
-signature that both have.
+shingles. The shingles are dealt to parts by hash, so few differences leave some
+parts as they are; enumerated subsets of parts are hashed, and similar sets agree
+in one whole subset. Small sets have groups of three parts, of which any two are
+a subset, and always share a signature. In large sets so many differences fall on
+each other that single parts are enough, fewer than differences.
 
 A signature may be shared by a large part of the corpus, so its documents are
 never paired with each other. Each is compared with the first of them. Where
@@ -18,6 +20,7 @@ compared too. No link is lost.
 from __future__ import annotations
 
 from functools import lru_cache
+from math import exp
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +34,9 @@ from podium.session import materialize
 SHINGLE_WORDS = 3
 #: The threshold in percent, so that comparisons are exact.
 PERCENT = 90
+#: Sets with at least this many differences are large. If they are very large,
+#: there are as many parts as leave UNTOUCHED of them in common on average.
+MANY, UNTOUCHED = 20, 25
 
 @lru_cache(None)
 def band_tops(percent: int) -> np.ndarray:
@@ -46,42 +52,62 @@ def most_differences(size: int, percent: int) -> int:
     return 2 * size * (100 - percent) // (100 + percent)
 
 
-def _part_signatures(own: np.ndarray, parts: int, label: int, depth: int = 0) -> list[np.ndarray]:
-    """A hash of each part of a sorted set of shingles.
-
-    Every set without shingles in a part would share its signature. Such sets
-    are dealt to parts anew under that part's name; those that agree there
-    still share a signature.
-    """
+def _dealt(own: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """A sorted set of shingles dealt to ``parts`` by hash: a sum and the number of shingles of each part."""
     part = ((own >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
     cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own ^ np.uint64(0x5851F42D4C957F2D)))])
-    labels = mix(np.arange(parts, dtype=np.uint64) + mix(np.full(1, label, np.uint64)))
-    out = [mix(sums[cuts[1:]] - sums[cuts[:-1]] + labels)]
+    return sums[cuts[1:]] - sums[cuts[:-1]], np.diff(cuts)
+
+
+def _labels(n: int, label: int) -> np.ndarray:
+    return mix(np.arange(n, dtype=np.uint64) + mix(np.full(1, label, np.uint64)))
+
+
+def _subset_signatures(own: np.ndarray, k: int, label: int, depth: int = 0) -> list[np.ndarray]:
+    """Signatures of which sets with at most ``k`` differences share one.
+
+    Of k // 2 + 1 groups of parts, one has a single difference or none, so two
+    of its three parts agree. Every two parts of a group are a signature.
+
+    All sets without shingles in two such parts would share that signature.
+    They are dealt to parts anew under its name; those that agree there still
+    share a signature.
+    """
+    sums, sizes = (x.reshape(-1, 3) for x in _dealt(own, 3 * (k // 2 + 1)))
+    labels = _labels(sums.size, label)
+    pairs = mix((sums.sum(axis=1, keepdims=True) - sums).ravel() + labels)
+    empty = ((sizes.sum(axis=1, keepdims=True) - sizes) == 0).ravel()
+    out = [pairs[~empty]]
     if depth < 3:
-        empty = np.flatnonzero(cuts[1:] == cuts[:-1])
-        out[0] = np.delete(out[0], empty)
         for name in labels[empty].tolist():
-            out += _part_signatures(np.sort(mix(own + np.uint64(name))), parts, name, depth + 1)
+            out += _subset_signatures(np.sort(mix(own + np.uint64(name))), k, name, depth + 1)
     return out
 
 
+@lru_cache(None)
+def part_count(k: int) -> int:
+    """Parts for sets with up to ``k`` differences: one more than these, which
+    leaves at least one as it is, or as few as leave UNTOUCHED on average. Then
+    the chance that none is left is below 1 in 10**10."""
+    parts = k + 1
+    while (parts - 1) * exp(-k / (parts - 1)) >= UNTOUCHED:
+        parts -= 1
+    return parts
+
+
 def signatures(own: np.ndarray, percent: int) -> np.ndarray:
     """The signatures of a sorted set of shingles: one for the set as a whole
-    and those of its parts, in its own band and together with the next.
-
-    Below 90 percent parts get so small that many are empty. There the smallest
-    shingles are the signatures: similar sets have so many in common that one
-    of them is among the first of both."""
-    whole = mix(own.sum(keepdims=True) + np.uint64(len(own)))
-    if percent < 90:
-        return np.concatenate([whole, own[:len(own) * (100 - percent) // 100 + 1]])
-    out, tops = [whole], band_tops(percent)
+    and those of its parts, in its own band and together with the next."""
+    out, tops = [mix(own.sum(keepdims=True) + np.uint64(len(own)))], band_tops(percent)
     band = int(np.searchsorted(tops, len(own)))
     for label in (band, band + 1):
         k = most_differences(int(tops[label]), percent)
-        if k:
-            out += _part_signatures(own, k + 1, label)
+        if k >= MANY:
+            sums, sizes = _dealt(own, part_count(k))
+            out.append(mix(sums + _labels(len(sums), label))[sizes > 0])
+        elif k:
+            out += _subset_signatures(own, k, label)
     return np.concatenate(out)
 
 
