@@ -12,7 +12,8 @@ A long passage repeats wherever its lines break and whatever text its first and
 last lines are joined to. It is found in the same way with words in place of
 lines, and cut out of the lines that hold it. Neighbouring passages with the
 same fingerprint are compared as one stretch first. Only where a fingerprint has
-different stretches are their passages compared one by one.
+different stretches are their passages compared one by one. For that texts stay
+where they are: a filter of fixed size tells which stretches to take apart.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.batches import add_text_columns
+from podium.llm.filters import filter_of, may_hold
 from podium.llm.words import chunks, hash_words, mix, shingles
 from podium.session import materialize
 
@@ -119,31 +121,47 @@ def _with_first(rows: DataFrame) -> DataFrame:
     return rows.join(ids.filter("first < last").drop("last"), "hash")
 
 
+def _may_repeat(n: int, begins: np.ndarray, prints: np.ndarray) -> bool:
+    """Whether one of ``n`` passages may stand twice in a text: a fingerprint
+    then comes back, or the place that has it serves more passages than it can."""
+    return len(np.unique(prints)) < len(prints) or bool((np.diff(begins, append=n) > PASSAGE_WORDS - PART_WORDS + 1).any())
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``passages``, the hashes of its passages and stretches
-    that stand in earlier documents, for each document that has any."""
+    that stand in earlier documents, for each document that has any or may
+    repeat itself."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
-    stretches = materialize(add_text_columns(texts, "text", "print array<long>, hash array<long>",
-                                             lambda: lambda t: list(zip(*[x[2:] for x in _passages_of(t)])) or [[], []], ["doc_id"]))
-    stretches = stretches.select("doc_id", F.explode(F.arrays_zip("print", "hash")).alias("at")).select("doc_id", "at.print", "at.hash")
+
+    def describe(found: list[bytes | None]) -> list[list]:
+        rows = [(prints, hashes, _may_repeat(len(whole), begins, prints)) for whole, begins, prints, hashes in _passages_of(found)]
+        return list(zip(*rows)) or [[], [], []]
+
+    described = materialize(add_text_columns(texts, "text", "print array<long>, hash array<long>, inner boolean", lambda: describe, ["doc_id"]))
+    stretches = described.select("doc_id", F.explode(F.arrays_zip("print", "hash")).alias("at")).select("doc_id", "at.print", "at.hash")
     prints = stretches.groupBy("print").agg(*[f(c).alias(f"{n}_{c}") for c in ("doc_id", "hash") for n, f in (("low", F.min), ("high", F.max))])
     prints = prints.filter("low_doc_id < high_doc_id").select("print", (F.col("low_hash") < F.col("high_hash")).alias("differ"))
     shared = materialize(stretches.join(prints, "print").select("doc_id", "hash", "differ"))
     equal = _with_first(shared.select("doc_id", "hash")).filter("doc_id > first").select("doc_id", "hash")
     # The first document with a stretch stands for all others that have it.
-    differing = shared.filter("differ").groupBy("hash").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
+    differing = shared.filter("differ").groupBy("hash").agg(F.xxhash64(F.min("doc_id")).alias("of"))
+    keys = differing.select(F.explode(F.array("of", F.col("of").bitwiseXOR(F.col("hash")))).alias("key"))
+    wanted = docs.sparkSession.sparkContext.broadcast(filter_of(keys))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found, hashes = batch.columns
-            near = [np.unique(whole[_among(whole, begins, own, h.values.to_numpy())])
-                    for (whole, begins, _, own), h in zip(_passages_of(found.to_pylist()), hashes)]
-            yield pa.RecordBatch.from_arrays([ids, pa.array(near, pa.list_(pa.int64()))], names=["doc_id", "near"])
-
-    open_texts = texts.join(materialize(differing), "doc_id").select("doc_id", F.col("text").cast("binary"), "hashes")
-    near = materialize(open_texts.mapInArrow(compare, open_texts.select("doc_id", F.col("hashes").alias("near")).schema))
+            batch = batch.filter(pa.array(may_hold(wanted.value, batch.column(2).to_numpy())))
+            near = []
+            for (whole, begins, _, own), of in zip(_passages_of(batch.column(1).to_pylist()), batch.column(2).to_numpy()):
+                near.append(np.unique(whole[np.repeat(may_hold(wanted.value, own ^ of), np.diff(begins, append=len(whole)))]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(near, pa.list_(pa.int64()))], names=["doc_id", "near"])
+
+    open_texts = texts.select("doc_id", F.col("text").cast("binary"), F.xxhash64("doc_id").alias("of"))
+    schema = described.select("doc_id", F.col("hash").alias("near")).schema
+    near = materialize(open_texts.mapInArrow(compare, schema))
     single = _with_first(near.select("doc_id", F.explode("near").alias("hash"))).filter("doc_id > first").select("doc_id", "hash")
-    return equal.unionByName(single).groupBy("doc_id").agg(F.collect_set("hash").alias("passages"))
+    inner = described.filter("inner").select("doc_id", F.lit(None).cast("long").alias("hash"))
+    return equal.unionByName(single).unionByName(inner).groupBy("doc_id").agg(F.collect_set("hash").alias("passages"))
 
 
 def _cut(text: bytes, places: list[int], starts: np.ndarray, gone: np.ndarray) -> tuple[bytes, int]:
@@ -168,8 +186,9 @@ def _cut(text: bytes, places: list[int], starts: np.ndarray, gone: np.ndarray) -
 def _remove(texts: list[bytes | None], places: list[list[int] | None], passages: list[np.ndarray | None]) -> Iterator[tuple[bytes | None, int]]:
     """Each text without its lines at ``places``, its ``passages`` and those that repeat within it.
     A text whose ``passages`` are null stays as it is."""
-    for begin, end in chunks([t or b"" for t in texts]):
-        words = hash_words([t or b"" for t in texts[begin:end]], lower=False)
+    texts_to_search = [b"" if p is None or t is None else t for t, p in zip(texts, passages)]
+    for begin, end in chunks(texts_to_search):
+        words = hash_words(texts_to_search[begin:end], lower=False)
         for i, a, b, at in zip(range(begin, end), words.offsets[:-1], words.offsets[1:], words.text_starts):
             if texts[i] is None or passages[i] is None:
                 yield texts[i], 0
@@ -198,13 +217,15 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     and lose the same lines. An input column ``n_removed`` is replaced.
     """
     kept = [c for c in docs.columns if c != "n_removed"]
-    lines = repeated_lines(docs, doc_id, text, width).select(F.col("doc_id").alias("_id"), "places")
-    passages = repeated_passages(docs, doc_id, text).select(F.col("doc_id").alias("_id"), "passages")
-    gone = lines.join(passages, "_id", "full").select("_id", F.col("places").alias("_places"), F.col("passages").alias("_passages"))
+    free = lambda name: free("_" + name) if name in docs.columns else name
+    key, places, found = free("_id"), free("_places"), free("_passages")
+    lines = repeated_lines(docs, doc_id, text, width).withColumnRenamed("doc_id", key)
+    passages = repeated_passages(docs, doc_id, text).withColumnRenamed("doc_id", key)
     none = F.array().cast("array<long>")
-    joined = docs.select(kept).join(gone, F.col(doc_id) == F.col("_id"), "left").select(
-        *[F.col(c).cast("binary").alias(c) if c == text else F.col(c) for c in kept], "_places",
-        F.when(F.col(doc_id).isNotNull(), F.coalesce("_passages", none)).alias("_passages"))
+    gone = lines.join(passages, key, "full").select(key, F.col("places").alias(places), F.coalesce("passages", none).alias(found))
+    # Texts without a match have nothing to lose and pass as they are.
+    joined = docs.select(kept).join(gone, F.col(doc_id) == F.col(key), "left").select(
+        *[F.col(c).cast("binary").alias(c) if c == text else F.col(c) for c in kept], places, found)
     at = kept.index(text)
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

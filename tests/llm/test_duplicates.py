@@ -97,7 +97,7 @@ def test_repeated_lines_equal_brute_force(spark):
     for _ in range(60):
         lines = [x for _ in range(rng.randrange(4)) for x in (*rng.choice(runs), rng.choice(["", "  ", f"own {rng.random()}"]))]
         texts.append("\n".join(lines))
-    docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "doc_id long, text string, n_removed double")
+    docs = spark.createDataFrame([(i, t, 1.0, 0, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_removed double, _id int, _places string")
     rows = sorted(line_dedup.drop_repeated_lines(docs).collect())
     assert [r.text for r in rows] == lines_by_force(texts, line_dedup.RUN_LINES)
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
