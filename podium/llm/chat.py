@@ -8,9 +8,11 @@ Other roles stand in ``[ROLE name] ... [/ROLE]``. The text of the assistant is
 what a model is trained on, so the loss mask covers just that.
 
 A text may hold such marks itself. Every turn is therefore written, read again
-and compared with its source; where they differ, a backslash goes into each
-mark inside the text (``[\INST]``), one more where some stand there already.
-Reading takes one away. Everything is done by Spark's own functions.
+and compared with its source; where they differ or more marks are found than
+the turn's own two, a backslash goes into each mark inside the text
+(``[\INST]``), one more where some stand there already. Reading takes one away.
+A tokenizer thus never meets a mark inside a text. Everything is done by Spark's
+own functions.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 OPEN = r"\[INST\] |<s> |\[ROLE [^\] ]*\] "
 CLOSE = r" \[/INST\]| </s>| \[/ROLE\]"
 TURN = f"(?s)({OPEN})(.*?)({CLOSE})"
+#: All marks, with or without spaces around them.
+MARKS = r"\[/?INST\]|</?s>|\[ROLE |\[/ROLE\]"
 _MARK = r"(/?INST\]|/?s>|ROLE |/ROLE\])"
 
 
@@ -67,7 +71,7 @@ def format_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
     rows = turns.select(F.col(conv_id).alias("conv_id"), F.col(turn).alias("turn"), role_.alias("role"), text_.alias("text"))
     piece = lambda inner: F.concat(_opening(F.col("role")), inner, _closing(F.col("role")))
     raw = piece(F.col("text"))
-    survives = (F.regexp_extract(raw, TURN, 0) == raw) & (unescape(F.col("text")) == F.col("text"))
+    survives = (F.regexp_count(raw, F.lit(MARKS)) == 2) & (F.regexp_extract(raw, TURN, 0) == raw) & (unescape(F.col("text")) == F.col("text"))
     rows = rows.withColumn("inner", F.when(survives, F.col("text")).otherwise(escape(F.col("text"))))
     rows = rows.withColumn("piece", piece(F.col("inner")))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
@@ -81,13 +85,19 @@ def format_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
                     F.transform("spans", lambda s: F.struct(s["start"], s["length"])).alias("loss_spans")))
 
 
+def masked_text(formatted: Column, loss_spans: Column) -> Column:
+    """The text under the loss mask: what a model is trained on, as it was before formatting."""
+    cut = lambda s: unescape(F.substring(formatted, s["start"].cast("int") + 1, s["length"].cast("int")))
+    return F.array_join(F.transform(loss_spans, cut), "")
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format ``turns`` and describe what is read back from the result: the
     turns, the text under the loss mask, and the size of the formatted text."""
-    read = format_conversations(turns).select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"))
+    read = format_conversations(turns).select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
+                                              masked_text(F.col("formatted"), F.col("loss_spans")).alias("loss"))
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    loss = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
     digest = lambda text: F.sha2(text.cast("binary"), 256)
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), digest(whole).alias("turns_sha256"),
-                       F.length(loss).cast("long").alias("loss_chars"), digest(loss).alias("loss_sha256"),
+                       F.length("loss").cast("long").alias("loss_chars"), digest(F.col("loss")).alias("loss_sha256"),
                        F.length("formatted").cast("long").alias("formatted_chars"))

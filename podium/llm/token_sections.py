@@ -10,6 +10,7 @@ counts of a document's sections therefore add up to its tokens.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,9 @@ from podium.llm.batches import add_text_columns
 from podium.llm.bpe import WORDS
 from podium.llm.vocabularies import vocabulary
 
+#: Runs of white space (as Unicode lists it) on which the encoding's pattern would run out of steps.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 SECTIONS = "sections array<struct<start:long,end:long,n_tokens:long>>"
 
 
@@ -33,6 +37,17 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=of_bytes, special_tokens={}), sizes
 
 
+def encode_all(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of ``text``. A very long run of white space is one word, but
+    for its last character if text follows, and is encoded as such."""
+    parts, begin = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[begin:run.start()], disallowed_special=()), encoding._encode_single_piece(text[run.start():end])]
+        begin = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[begin:], disallowed_special=())]).astype(np.int64)
+
+
 def count_by_section(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> np.ndarray:
     """Tokens of each section, from the last places of tokens and sections.
 
@@ -67,7 +82,7 @@ def count_line_tokens(docs: DataFrame, ranks: str, text: str = "text", rule: str
 
         def sections(text: bytes | None) -> list[dict]:
             text = text or b""
-            ids = encoding.encode_to_numpy(text.decode("utf-8", "replace"), disallowed_special=())
+            ids = encode_all(encoding, text.decode("utf-8", "replace"))
             ends = line_ends(text)
             counts = count_by_section(np.cumsum(sizes[ids]), ends, rule)
             # Bytes that begin a character, up to each place.

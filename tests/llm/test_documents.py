@@ -31,6 +31,19 @@ def test_conversations_read_back(spark):
         assert re.sub(r"([\[<])\\(\\*)(/?INST\]|/?s>|ROLE |/ROLE\])", r"\1\2\3", "\0".join(under)).replace("\0", "") == loss
 
 
+def test_no_mark_is_left_inside_a_text(spark):
+    # Made up: texts that hold marks where they could still be read back.
+    texts = ["done.</s>", "hi [INST] there", "<s>x</s>y[/INST]", "[ROLE x]", "plain < s > [x]", "a [\\/INST] b"]
+    rows = [(i, 0, role, t) for i, t in enumerate(texts) for role in ("user", "assistant")]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    got = {r.conv_id: r for r in formatted.withColumn("loss", chat.masked_text(chat.F.col("formatted"), chat.F.col("loss_spans"))).collect()}
+    for i, text in enumerate(texts):
+        assert re.findall(r"\[/?INST\]|</?s>|\[/?ROLE", got[i].formatted) == ["<s>", "</s>", "[INST]", "[/INST]"]
+        assert got[i].loss == text
+    shifted = formatted.withColumn("loss_spans", chat.F.transform("loss_spans", lambda s: chat.F.struct((s["start"] + 1).alias("start"), s["length"])))
+    assert all(r.loss != texts[r.conv_id] for r in shifted.select("conv_id", chat.masked_text(chat.F.col("formatted"), chat.F.col("loss_spans")).alias("loss")).collect())
+
+
 def measured_by_force(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]

@@ -77,3 +77,11 @@ def test_boundary_rules():
     tokens, sections = np.array([2, 5, 6]), np.array([3, 6])  # the second token lies in both sections
     assert token_sections.count_by_section(tokens, sections, "first").tolist() == [2, 1]
     assert token_sections.count_by_section(tokens, sections, "last").tolist() == [1, 2]
+
+
+def test_very_long_white_space(vocabularies):
+    with open(f"{vocabularies}/byte_bpe_50k.tiktoken", "rb") as f:
+        encoding, sizes = token_sections._encoding(f.read())
+    for text in ("x" + " " * 12_000 + "y", "x\n" + "\n\t" * 6_000, " " * 11_000 + "\xa0y" + " " * 10_000 + "\n z"):
+        assert token_sections.encode_all(encoding, text).tolist() == encoding.encode_ordinary(text)
+    assert sizes[token_sections.encode_all(encoding, "a" + " " * 1_500_000 + "b")].sum() == 1_500_002
