@@ -230,10 +230,11 @@ def bootstrap_auc_interval_frame(preds: DataFrame, members: DataFrame, resamples
     cost does not grow with the number of rows.
     """
     s = materialize(scored_predictions(preds, members).select("run_id", "pred", "target"))
-    hist = score_histogram(binned_scores(s, quantiles), ["run_id"], "_bin")
+    # A run whose scored members are all of one class has no AUC.
+    exact = materialize(auc_by_group(s, ["run_id"]).filter(F.col("auc").isNotNull()).select("run_id", "auc"))
+    hist = score_histogram(binned_scores(s, quantiles), ["run_id"], "_bin").join(exact.select("run_id"), "run_id")
     intervals = hist.groupBy("run_id").applyInPandas(
         _bootstrap_group(resamples, seed), "run_id bigint, lo double, hi double, n_resamples int")
-    exact = auc_by_group(s, ["run_id"]).filter(F.col("auc").isNotNull()).select("run_id", "auc")
     return exact.join(intervals, "run_id").select("run_id", "auc", "lo", "hi", "n_resamples")
 
 

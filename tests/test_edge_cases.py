@@ -35,6 +35,13 @@ def test_auc_of_tiny_predictions(spark):
     assert exact - 0.05 < interval.lo <= exact <= interval.hi < exact + 0.05
 
 
+def test_interval_beside_a_run_with_one_class(spark):
+    rows = [(1, i, 0, i / 40, NOON) for i in range(40)] + [(2, i, 0, i / 40, NOON) for i in range(0, 40, 2)]
+    members = spark.createDataFrame([(i, "train", i % 2) for i in range(40)], MEMBERS)
+    got = evaluation.bootstrap_auc_interval_frame(spark.createDataFrame(rows, PREDS), members, resamples=50).collect()
+    assert [r.run_id for r in got] == [1]
+
+
 def test_payloads_with_text_behind_an_object(spark):
     payloads = {'{"src":"a"}': True, ' {"src":"a"} ': True, '{"src":"a"} xyz': False, '{"src":"a"}{"b":1}': False, '{"src":"a"},{"b":1}': False,
                 '{"src":"a"': False, "[1]": False}
