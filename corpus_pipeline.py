@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from podium.llm.bpe import encode_and_decode
 from podium.llm.contamination import find_items
 from podium.llm.jaccard import near_duplicates
-from podium.llm.language import UNKNOWN, fit_languages, predict_languages
+from podium.llm.language import WINDOW, fit_languages, predict_languages
 from podium.llm.line_dedup import drop_repeated_lines
 from podium.llm.vocabularies import vocabulary
 from podium.session import new_output_dir
@@ -21,12 +21,24 @@ from podium.session import new_output_dir
 #: Documents are near-duplicates when their sets of shingles of so many words
 #: have at least this Jaccard similarity in percent.
 NEAR_WORDS, NEAR_PERCENT = 5, 80
+#: A longer text is in no known language if none has this probability.
+LEAST_PROBABILITY = 0.4
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without text or without a letter."""
-    known = predict_languages(docs.withColumn("_text_in", F.col("text")), fit_languages(docs), text="_text_in", keep=docs.columns)
-    return known.filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drop documents in no language: null texts, those without a letter, and
+    longer ones that are like none of the labelled languages.
+
+    A short text says too little to be dropped. Without any labels every text with a letter stays.
+    """
+    written = docs.filter(F.col("text").rlike(r"\p{L}"))
+    network = fit_languages(docs)
+    if network is None:
+        return written
+    # The row travels as one value, so no column can clash with the prediction.
+    known = predict_languages(written.select(F.struct(*docs.columns).alias("doc"), "text"), network, keep=["doc"])
+    likely = (F.col("score") >= LEAST_PROBABILITY) | (F.octet_length("doc.text") < WINDOW)
+    return known.filter(likely).select("doc.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
