@@ -5,7 +5,8 @@ word. Longer notices are quoted with changes, so blocks of text are compared
 with templates as sets of words: a block meets a template when it has enough of
 its words. Of the words of a template, in order of their frequency in the
 corpus, one of the rarest few must be in such a block, which leaves very few
-blocks to compare. Everything is done by Spark's own functions.
+blocks to compare. Where two licenses differ by a word or two, these words
+decide. Everything is done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ TEMPLATES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
     "license as published by the free software foundation": "gpl",
     "licensed under the gnu general public license version 3": "gpl",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+    "public license as published by the free software foundation": "lgpl",
+    "licensed under the gnu lesser general public license version 3": "lgpl",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "licensed under a creative commons attribution noncommercial international license": "cc-by-nc",
     "licensed under a creative commons attribution international license": "cc-by",
@@ -73,11 +77,23 @@ def _phrase_columns(words: Column) -> dict[str, Column]:
             "base": F.array_sort(F.array_distinct(F.array_compact(F.array(*labels))))}
 
 
-def template_prefixes(words: DataFrame, threshold: float = MIN_CONTAINMENT) -> list[tuple[int, str, list[str], dict[str, int]]]:
+def telling_words(template: str, threshold: float = MIN_CONTAINMENT) -> tuple[list[str], list[str]]:
+    """Words that tell ``template`` from similar ones with other labels: those
+    that must be in a block, and those that must not."""
+    own, needed, barred = set(template.split()), set(), set()
+    for other, label in TEMPLATES.items():
+        words = set(other.split())
+        if label != TEMPLATES[template] and len(own & words) >= threshold * min(len(own), len(words)):
+            needed |= own - words
+            barred |= words - own
+    return sorted(needed), sorted(barred)
+
+
+def template_prefixes(words: DataFrame, threshold: float = MIN_CONTAINMENT) -> list[tuple[int, str, list[str], list[str]]]:
     """For each template its number, label, distinct words and prefix.
 
     ``words`` has the spaced words of each document. The prefix holds the
-    rarest words with their places in the order; a block without any of them
+    rarest words; a block without any of them
     lacks too many words to reach the threshold. Only counts of the templates'
     own words reach the driver.
     """
@@ -88,19 +104,21 @@ def template_prefixes(words: DataFrame, threshold: float = MIN_CONTAINMENT) -> l
     for number, (template, label) in enumerate(TEMPLATES.items()):
         order = sorted(set(template.split()), key=lambda w: (counts.get(w, 0), w))
         spare = len(order) - ceil(threshold * len(order))
-        out.append((number, label, order, {w: i for i, w in enumerate(order[:spare + 1])}))
+        out.append((number, label, order, order[:spare + 1]))
     return out
 
 
-def find_notices(texts: DataFrame, templates: list[tuple[int, str, list[str], dict[str, int]]], threshold: float = MIN_CONTAINMENT) -> DataFrame:
+def find_notices(texts: DataFrame, templates: list[tuple[int, str, list[str], list[str]]], threshold: float = MIN_CONTAINMENT) -> DataFrame:
     """``doc_id``, ``label`` and ``containment`` of the blocks that meet a template.
 
     ``texts`` has the spaced words of whole texts (``doc_id``, ``words``). They
     are cut into stretches that hold every block between them; only in
     stretches with enough of a template's words are all blocks compared.
     """
-    rows = [(number, label, order, word, place) for number, label, order, prefix in templates for word, place in prefix.items()]
-    prefixes = texts.sparkSession.createDataFrame(rows, "template int, label string, order array<string>, word string, place int")
+    telling = [telling_words(t, threshold) for t in TEMPLATES]
+    rows = [(number, label, order, word, *telling[number]) for number, label, order, prefix in templates for word in prefix]
+    prefixes = texts.sparkSession.createDataFrame(
+        rows, "template int, label string, order array<string>, word string, must array<string>, must_not array<string>")
     step = BLOCK_WORDS // 2
     starts = F.sequence(F.lit(1), F.greatest(F.size("all") - BLOCK_WORDS, F.lit(1)), F.lit(step))
     stretches = (texts.select("doc_id", F.split(F.btrim("words"), " ").alias("all"))
@@ -109,10 +127,15 @@ def find_notices(texts: DataFrame, templates: list[tuple[int, str, list[str], di
     rare = F.array(*[F.lit(w) for w in sorted({r[3] for r in rows})])
     candidates = (stretches.withColumn("word", F.explode(F.array_intersect("stretch", rare)))
                   .join(F.broadcast(prefixes), "word")  # a few rows for each template
-                  .filter(F.size("order") - F.col("place") >= needed)  # place filter
+                  .filter(F.size("stretch") >= needed)  # length filter
                   .filter(F.size(F.array_intersect("order", "stretch")) >= needed))
-    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size("stretch") - BLOCK_WORDS + 1, F.lit(1))),
-                         lambda s: F.size(F.array_intersect("order", F.slice("stretch", s, BLOCK_WORDS))))
+
+    def common(start: Column) -> Column:
+        block = F.slice("stretch", start, BLOCK_WORDS)
+        is_it = (F.size(F.array_except("must", block)) == 0) & ~F.arrays_overlap("must_not", block)
+        return F.when(is_it, F.size(F.array_intersect("order", block))).otherwise(0)
+
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size("stretch") - BLOCK_WORDS + 1, F.lit(1))), common)
     share = F.array_max(blocks) / F.size("order")
     return candidates.select("doc_id", "label", share.alias("containment")).filter(F.col("containment") >= threshold)
 

@@ -95,6 +95,17 @@ def test_notices_wrapped_over_lines(spark):
     assert len(rows) == 8 and all(r.labels == r.doc_id and r.score == 1 for r in rows)
 
 
+def test_similar_licenses_are_told_apart(spark):
+    by = "This work is licensed under a Creative Commons Attribution {}4.0 International License."
+    free = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    notices = {"cc-by": by.format(""), "cc-by-nc": by.format("NonCommercial "), "gpl": free.format("program", ""), "lgpl": free.format("library", "Lesser "),
+               "cc-by,cc-by-nc": by.format("") + " word" * 70 + by.format("NonCommercial ")}
+    docs = [(label, "word " * n + notice + " word" * 40) for label, notice in notices.items() for n in (0, 50)]
+    docs += [(label + "?", " ".join(notice.split()[:len(notice.split()) // 2])) for label, notice in notices.items() if "," not in label]
+    rows = licenses.scan_licenses(spark.createDataFrame(docs, "doc_id string, text string")).collect()
+    assert all(r.labels == ("" if r.doc_id.endswith("?") else r.doc_id) for r in rows), rows
+
+
 @pytest.fixture(scope="module")
 def speech(spark):
     rng = random.Random(4)
