@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 from podium.sources.ingest import ingest_activity_files
 from podium.sources.tables import SCHEMAS
-from podium.streaming import jobs
+from podium.streaming import carts, jobs
 
 
 def _activity_rows():
@@ -88,3 +88,37 @@ def test_stream_restart_does_not_double_count(spark, tmp_path):
     shutil.copytree(src + "/b/part=0000", src + "/live/part=0001")
     final = jobs.streaming_member_totals_job(spark, f"{src}/live/part=*", out).toPandas().set_index("member_id")
     assert final.loc[10, "n_events"] == 2 and final.loc[11, "n_events"] == 1
+
+
+def test_abandoned_carts_over_a_restart(spark, tmp_path):
+    """A made-up log in three files; the job runs after the second and again after the last."""
+    t0, hour = datetime(2026, 3, 1, 10), timedelta(hours=1)
+    rows = []
+
+    def add(eid, member, product, at, action, late=timedelta(seconds=1)):
+        rows.append(dict(event_id=eid, member_id=member, product_id=product, event_ts=at, arrival_ts=at + late, action=action, qty=eid, amount=None,
+                         currency=None, device=None, session_id="a", payload=None))
+
+    add(1, 10, 7, t0, " CART")  # bought at the last moment
+    add(2, 10, 7, t0 + 24 * hour, "buy")
+    add(3, 10, 8, t0 + hour, "cart")  # bought a second too late
+    add(4, 10, 8, t0 + 25 * hour + timedelta(seconds=1), "buy")
+    add(5, 11, 7, t0 + hour, "cart")  # the purchase arrives too late to count
+    add(6, 11, 7, t0 + 2 * hour, "buy", 25 * hour)
+    add(7, 12, 7, t0 + 2 * hour, "cart")  # delivered again; bought, with the news a day late
+    rows.append(rows[-1] | dict(arrival_ts=t0 + 3 * hour))
+    add(8, 12, 7, t0 + 3 * hour, "buy", 24 * hour)
+    add(9, None, 7, t0, "cart")
+    add(10, 13, 7, t0 + 40 * hour, "cart")  # settled only after the restart
+    add(11, 13, 7, t0 + 200 * hour, "login")
+    add(12, 13, 7, t0 + 201 * hour, "login")
+    source, live, out = str(tmp_path / "all"), tmp_path / "live", str(tmp_path / "out")
+    _write_files(spark, rows, source, 3)
+    live.mkdir()
+    for part in (0, 1):
+        shutil.copytree(f"{source}/part={part:04d}", live / f"part={part:04d}")
+    first = carts.streaming_abandoned_carts_job(spark, f"{live}/part=*", out).toPandas()
+    shutil.copytree(f"{source}/part=0002", live / "part=0002")
+    last = carts.streaming_abandoned_carts_job(spark, f"{live}/part=*", out).toPandas()
+    assert set(first.event_id) < {3, 5, 10}
+    assert sorted(last.event_id) == [3, 5, 10] and (last.qty == last.event_id).all()
