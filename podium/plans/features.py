@@ -1,9 +1,8 @@
 """Member features from the activity log, as known at each member's cutoff.
 
 All features read the deduplicated log (first delivery of each event). The
-join of events to member cutoffs uses a broadcast of the member cutoffs when
-their count is provably small, otherwise a shuffle join that adaptive
-execution splits around the house account's key. Per-member aggregates
+join of events to member cutoffs is left to Spark, which splits a partition
+that the house account makes too large. Per-member aggregates
 combine partially before the shuffle, so a hot member costs no more than a
 cold one. Sequence features (lags, rolling windows, sessions) are cut into
 time buckets so that no member's history is sorted in a single task.

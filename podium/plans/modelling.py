@@ -146,11 +146,12 @@ def cv_train_predict(spark: SparkSession, base: str) -> DataFrame:
     predictions for train members, fold-averaged ones for test members. The
     predictions and the run record are written as tables."""
     out_dir = new_output_dir(spark, "cv_train_predict")
-    preds = cv_train_predict_frame(feature_table(spark, base))
+    table = feature_table(spark, base)
+    preds = cv_train_predict_frame(table)
     written = write_predictions(spark, preds, CV_RUN_ID, f"{out_dir}/preds")
     record_run(spark, CV_RUN_ID, "logreg", {"regParam": 1e-3, "maxIter": 50}, N_FOLDS, "member_feature_table",
                f"{out_dir}/runs")
-    return written.join(preds.select("member_id", "split"), "member_id").select("member_id", "split", "fold", "pred")
+    return written.join(table.select("member_id", "split"), "member_id").select("member_id", "split", "fold", "pred")
 
 
 def adversarial_validation_frame(table: DataFrame) -> DataFrame:
