@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.clean import clean_action, micros, seconds_between, ts_literal
 from podium.streaming.jobs import MAX_LAG_S, file_stream
+from podium.streaming.state import state_on_disk
 
 #: Time a member has to buy what is in the cart.
 PATIENCE = "INTERVAL 24 HOURS"
@@ -20,9 +21,6 @@ PATIENCE = "INTERVAL 24 HOURS"
 WATERMARK = "24 hours 10 minutes"
 #: Later carts aren't reported, since the log ends too soon to settle them.
 CARTS_END = "2026-06-28"
-#: The state lies on the executors' disks; after each batch only its changes are saved.
-STATE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 SCHEMA = "event_id bigint, member_id bigint, product_id bigint, cart_ts timestamp_ntz, qty int"
 
 
@@ -34,10 +32,13 @@ def abandoned_carts(activity: DataFrame, end: str = CARTS_END) -> DataFrame:
     counted = F.col("member_id").isNotNull() & F.col("product_id").isNotNull() & (seconds_between("event_ts", "arrival_ts") <= MAX_LAG_S)
     # Watermarks need a point in time; that of the log's own clock is the same in every time zone.
     events = activity.select("*", F.timestamp_micros(micros("event_ts")).alias("at")).withWatermark("at", WATERMARK)
-    events = events.filter(counted).withColumn("action", clean_action())
-    carts = events.filter((F.col("action") == "cart") & (F.col("event_ts") < ts_literal(end))).dropDuplicatesWithinWatermark(["event_id"]).select(
+    events = events.withColumn("action", clean_action())
+    # Only conditions tied to the time stay above the watermark, which then follows all rows of the log, also logins.
+    only = lambda condition: F.when(counted & condition, F.col("at")).isNotNull()
+    timed = lambda column: F.when(F.col("at").isNotNull(), F.col(column))
+    carts = events.filter(only((F.col("action") == "cart") & (F.col("event_ts") < ts_literal(end)))).dropDuplicatesWithinWatermark(["event_id"]).select(
         "event_id", "member_id", "product_id", F.col("event_ts").alias("cart_ts"), "qty", F.col("at").alias("cart_at"))
-    buys = events.filter(F.col("action") == "buy").select(F.col("member_id").alias("buyer"), F.col("product_id").alias("bought"), F.col("at").alias("buy_at"))
+    buys = events.filter(only(F.col("action") == "buy")).select(timed("member_id").alias("buyer"), timed("product_id").alias("bought"), F.col("at").alias("buy_at"))
     in_patience = F.expr(f"member_id = buyer AND product_id = bought AND buy_at >= cart_at AND buy_at <= cart_at + {PATIENCE}")
     return carts.join(buys, in_patience, "left_outer").filter(F.col("buyer").isNull()).select("event_id", "member_id", "product_id", "cart_ts", "qty")
 
@@ -47,14 +48,8 @@ def streaming_abandoned_carts_job(spark: SparkSession, source: str, out_dir: str
 
     After a stop the job goes on from its checkpoint: no cart is lost or
     reported twice."""
-    before = {name: spark.conf.get(name, None) for name in STATE}
-    for name, value in STATE.items():
-        spark.conf.set(name, value)
-    try:
+    with state_on_disk(spark):
         query = (abandoned_carts(file_stream(spark, source, "activity", files_per_trigger)).writeStream.format("parquet")
                  .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start(f"{out_dir}/carts"))
         query.awaitTermination()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return spark.read.schema(SCHEMA).parquet(f"{out_dir}/carts")

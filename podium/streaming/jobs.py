@@ -1,14 +1,11 @@
 """Structured Streaming jobs over the activity log and the submission log.
 
 Sources are folders of Parquet files read with the declared schema, in file
-order, a bounded number of files per micro-batch. Each job writes through
-``foreachBatch`` into a batch-versioned sink (see :mod:`podium.streaming.sink`)
-and checkpoints its progress, so a stopped and restarted job neither loses
-nor repeats a batch.
-
-Redeliveries are recognised against the events already emitted: within a
-micro-batch the earliest arrival of each event is kept, and events emitted
-by an earlier batch are dropped by an anti-join against the sink.
+order, a bounded number of files per micro-batch. Spark's own state recognises
+redeliveries (see :mod:`podium.streaming.state`), so no batch reads earlier
+events again. ``foreachBatch`` only writes, into a batch-versioned sink (see
+:mod:`podium.streaming.sink`). Progress is checkpointed: a stopped and restarted
+job neither loses nor repeats a batch.
 """
 
 from __future__ import annotations
@@ -16,17 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.functions.clean import clean_action, seconds_between, sum_money
-from podium.operators.dedupe import first_arrivals
+from podium.functions.clean import clean_action, micros, seconds_between, sum_money
 from podium.plans.leaderboard import global_rank
 from podium.sources.tables import SCHEMAS
-from podium.streaming.sink import AppendSink, KeyedSink
+from podium.streaming.sink import AppendSink, KeyedSink, replace_rows
+from podium.streaming.state import first_deliveries, state_on_disk
 
 TOTALS_SCHEMA = "member_id bigint, n_events bigint, n_buy bigint, spend decimal(18,2), last_event_ts timestamp_ntz"
 HOURLY_SCHEMA = "window_start timestamp_ntz, action string, n_events bigint"
 STANDINGS_STATE_SCHEMA = ("team_id bigint, best struct<k: double, ts: timestamp_ntz, id: bigint, score: double>, "
                           "n_complete bigint")
-SEEN_SCHEMA = "event_id bigint, event_ts timestamp_ntz, arrival_ts timestamp_ntz"
 MAX_LAG_S = 24 * 3600
 
 
@@ -36,17 +32,12 @@ def file_stream(spark: SparkSession, source: str, table: str, files_per_trigger:
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything currently in the source, batch by batch, then stop."""
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def new_first_arrivals(batch: DataFrame, seen: AppendSink, batch_id: int) -> DataFrame:
-    """Rows of the batch that deliver an event for the first time."""
-    first = first_arrivals(batch)
-    earlier = seen.rows(before=batch_id).select("event_id")
-    return first.join(earlier, "event_id", "left_anti")
+    """Process everything currently in the source, batch by batch, then stop.
+    The handler gets the rows that are new or changed with each batch."""
+    with state_on_disk(stream.sparkSession):
+        q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode("update")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
 
 
 # ------------------------------------------------------------------ dedupe
@@ -55,12 +46,8 @@ def new_first_arrivals(batch: DataFrame, seen: AppendSink, batch_id: int) -> Dat
 def streaming_dedupe_job(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Emit each activity event once, as first delivered, to ``out_dir/events``."""
     events = AppendSink(spark, f"{out_dir}/events", SCHEMAS["activity"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not events.is_committed(batch_id):
-            events.write(new_first_arrivals(batch, events, batch_id), batch_id)
-
-    run_available(file_stream(spark, source, "activity", files_per_trigger), handle, f"{out_dir}/checkpoint")
+    stream = file_stream(spark, source, "activity", files_per_trigger)
+    run_available(first_deliveries(stream), events.write, f"{out_dir}/checkpoint")
     return events.rows()
 
 
@@ -87,54 +74,47 @@ def member_deltas(events: DataFrame) -> DataFrame:
 def streaming_member_totals_job(spark: SparkSession, source: str, out_dir: str,
                                 files_per_trigger: int = 1) -> DataFrame:
     """Keep per-member running totals in the keyed table ``out_dir/member_totals``."""
-    seen = AppendSink(spark, f"{out_dir}/seen", SEEN_SCHEMA)
-    totals = KeyedSink(spark, f"{out_dir}/member_totals", TOTALS_SCHEMA, ["member_id"], add_totals)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = new_first_arrivals(batch.select("event_id", "arrival_ts", "event_ts", "member_id", "action", "amount"),
-                                 seen, batch_id)
-        seen.write(new.select("event_id", "event_ts", "arrival_ts"), batch_id)
-        totals.apply(member_deltas(new), batch_id)
-
-    run_available(file_stream(spark, source, "activity", files_per_trigger), handle, f"{out_dir}/checkpoint")
+    totals = KeyedSink(spark, f"{out_dir}/member_totals", TOTALS_SCHEMA, add_totals)
+    stream = file_stream(spark, source, "activity", files_per_trigger)
+    new = first_deliveries(stream.select("event_id", "arrival_ts", "event_ts", "member_id", "action", "amount"))
+    run_available(new, lambda batch, batch_id: totals.apply(member_deltas(batch), batch_id), f"{out_dir}/checkpoint")
     return totals.current()
 
 
 # ------------------------------------------------------------ hourly counts
 
 
-def add_counts(current: DataFrame, batch: DataFrame) -> DataFrame:
-    return current.unionByName(batch).groupBy("window_start", "action").agg(F.sum("n_events").alias("n_events"))
-
-
 def full_hour(ts: str) -> Column:
     """``ts`` cut down to the hour, whatever the session's time zone."""
     return F.expr(f"{ts} - make_dt_interval(0, 0, minute({ts}), extract(SECOND FROM {ts}))")
 
 
+def hourly_action_counts(activity: DataFrame, max_lag_s: int = MAX_LAG_S) -> DataFrame:
+    """Events of the stream ``activity`` per hour of event time and action.
+
+    Only rows at most ``max_lag_s`` late count. A copy that still counts comes
+    within that time of the event, so the state forgets an event once arrivals are
+    twice as far on. (An event stamped more than ``max_lag_s`` ahead of its arrival
+    has copies that count for longer; these count again.)
+    """
+    # Watermarks need a point in time. Arrivals come in order, so none is behind the watermark.
+    rows = activity.select("event_id", "event_ts", "arrival_ts", clean_action().alias("action"), F.timestamp_micros(micros("arrival_ts")).alias("at"))
+    rows = rows.withWatermark("at", f"{max_lag_s} seconds")
+    valid = rows.filter(F.col("action").isNotNull() & (seconds_between("event_ts", "arrival_ts") <= max_lag_s))
+    once = valid.dropDuplicatesWithinWatermark(["event_id"])
+    return once.groupBy(full_hour("event_ts").alias("window_start"), "action").agg(F.count("*").alias("n_events"))
+
+
 def streaming_hourly_action_counts_job(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1,
                                        max_lag_s: int = MAX_LAG_S) -> DataFrame:
-    """Events per hour of event time and action, counting each event once and
-    ignoring rows that arrive more than a day after the event.
+    """Keep counts by hour and action in the keyed table ``out_dir/hourly_counts``,
+    each event once and without rows that arrive more than a day after it.
 
-    Only rows at most ``max_lag_s`` late count, so a window can only change
-    while arrivals are within a day of its end: once the stream is past that
-    point, the window's row in the sink is final.
+    A row of the table is final once arrivals are a day past the end of its hour.
     """
-    seen = AppendSink(spark, f"{out_dir}/seen", SEEN_SCHEMA)
-    counts = KeyedSink(spark, f"{out_dir}/hourly_counts", HOURLY_SCHEMA, ["window_start", "action"], add_counts)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.withColumn("action", clean_action()).filter(
-            F.col("action").isNotNull() & (seconds_between("event_ts", "arrival_ts") <= max_lag_s))
-        valid = valid.select("event_id", "arrival_ts", "event_ts", "action")
-        new = new_first_arrivals(valid, seen, batch_id)
-        seen.write(new.select("event_id", "event_ts", "arrival_ts"), batch_id)
-        delta = new.groupBy(full_hour("event_ts").alias("window_start"), "action") \
-            .agg(F.count(F.lit(1)).alias("n_events"))
-        counts.apply(delta, batch_id)
-
-    run_available(file_stream(spark, source, "activity", files_per_trigger), handle, f"{out_dir}/checkpoint")
+    counts = KeyedSink(spark, f"{out_dir}/hourly_counts", HOURLY_SCHEMA, replace_rows(["window_start", "action"]))
+    stream = file_stream(spark, source, "activity", files_per_trigger)
+    run_available(hourly_action_counts(stream, max_lag_s), counts.apply, f"{out_dir}/checkpoint")
     return counts.current()
 
 
@@ -159,7 +139,7 @@ def streaming_leaderboard_job(spark: SparkSession, source: str, out_dir: str, fi
     earliest time, then id) and the count; ranks are computed when the
     standings are read.
     """
-    state = KeyedSink(spark, f"{out_dir}/team_state", STANDINGS_STATE_SCHEMA, ["team_id"], merge_standings)
+    state = KeyedSink(spark, f"{out_dir}/team_state", STANDINGS_STATE_SCHEMA, merge_standings)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counted = batch.filter((F.col("status") == "complete") & F.col("public_score").isNotNull())

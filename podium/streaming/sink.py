@@ -45,9 +45,9 @@ class _BatchFolders:
 class AppendSink(_BatchFolders):
     """Append-only table made of one folder per committed batch."""
 
-    def rows(self, before: int | None = None) -> DataFrame:
-        """All committed rows, or those of batches before ``before``."""
-        ids = [b for b in self.committed() if before is None or b < before]
+    def rows(self) -> DataFrame:
+        """All committed rows."""
+        ids = self.committed()
         if not ids:
             return self.empty()
         return self.spark.read.schema(self.schema).parquet(*[self.folder(b) for b in ids])
@@ -60,10 +60,8 @@ class AppendSink(_BatchFolders):
 class KeyedSink(_BatchFolders):
     """One row per key; ``merge(previous, batch_rows)`` builds the next version."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str],
-                 merge: Callable[[DataFrame, DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]):
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
         self.merge = merge
 
     def current(self, before: int | None = None) -> DataFrame:

@@ -90,6 +90,21 @@ def test_stream_restart_does_not_double_count(spark, tmp_path):
     assert final.loc[10, "n_events"] == 2 and final.loc[11, "n_events"] == 1
 
 
+def test_late_copies_after_a_restart_are_dropped(spark, tmp_path):
+    """The late copy of event 1 and a new event come in after the restart."""
+    rows = sorted(_activity_rows(), key=lambda r: r["arrival_ts"])
+    source, live, out = str(tmp_path / "all"), tmp_path / "live", str(tmp_path / "out")
+    _write_files(spark, rows, source, 2)
+    live.mkdir()
+    shutil.copytree(f"{source}/part=0000", live / "part=0000")
+    first = jobs.streaming_dedupe_job(spark, f"{live}/part=*", out).toPandas()
+    shutil.copytree(f"{source}/part=0001", live / "part=0001")
+    last = jobs.streaming_dedupe_job(spark, f"{live}/part=*", out).toPandas()
+    assert 1 in set(first.event_id) and len(first) < len(last)
+    assert sorted(last.event_id) == [1, 2, 3, 4, 5]
+    assert last.set_index("event_id").arrival_ts[1] == datetime(2026, 3, 1, 10, 0, 2)
+
+
 def test_abandoned_carts_over_a_restart(spark, tmp_path):
     """A made-up log in three files; the job runs after the second and again after the last."""
     t0, hour = datetime(2026, 3, 1, 10), timedelta(hours=1)
