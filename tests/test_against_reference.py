@@ -8,7 +8,7 @@ import os
 import pytest
 
 from podium.sources import ingest
-from podium.plans import (cleaning, demand, encoding, ensemble, evaluation, features, folds, leaderboard, provenance,
+from podium.plans import (cleaning, demand, encoding, ensemble, evaluation, features, folds, histories, leaderboard, provenance,
                           recommend, store, targets)
 from support import check_against_reference
 
@@ -84,6 +84,7 @@ JOBS = [
     ("run_feature_set_ablation", evaluation.run_feature_set_ablation, ["feature_set"]),
     ("team_submission_cadence", leaderboard.team_submission_cadence, ["team_id"]),
     ("submission_provenance", provenance.submission_provenance, ["sub_id"]),
+    ("repurchase_curve", histories.repurchase_curve, ["category", "t"]),
     ("feature_drift_psi", features.feature_drift_psi, ["feature"]),
     ("ingest_activity", ingest.ingest_activity, ["event_id"]),
     ("ingest_members", ingest.ingest_members, ["member_id"]),
