@@ -20,7 +20,8 @@ from podium.session import materialize
 
 
 def prefix_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column], sums: Sequence[str],
-                ranges: int | None = None, inclusive: bool = False, greatest: Sequence[str] = ()) -> DataFrame:
+                ranges: int | None = None, inclusive: bool = False, greatest: Sequence[str] = (),
+                bucket: str | None = None) -> DataFrame:
     """Add ``<s>_before`` for each column in ``sums``: its total over the rows
     of the same group that come before this row in ``order``. Columns in
     ``greatest`` get their greatest value over these rows instead, null without any.
@@ -29,11 +30,16 @@ def prefix_sums(df: DataFrame, group: Sequence[str], order: Sequence[Column], su
     unique key first, or aggregate ties away. With ``inclusive`` the row
     itself is counted too. ``ranges`` defaults to the number of shuffle
     partitions; Spark samples the keys, so outliers don't unbalance them.
+    A column ``bucket`` that never falls along ``order`` takes the place of
+    these ranges and saves writing the rows.
     """
-    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = df.repartitionByRange(ranges, *[F.col(g) for g in group], *order)
-    # Written once: dealing the rows out again might draw other ranges.
-    df = materialize(dealt.withColumn("_b", F.spark_partition_id()))
+    if bucket:
+        df = df.withColumn("_b", F.col(bucket))
+    else:
+        ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = df.repartitionByRange(ranges, *[F.col(g) for g in group], *order)
+        # Written once: dealing the rows out again might draw other ranges.
+        df = materialize(dealt.withColumn("_b", F.spark_partition_id()))
     keys = [*group, "_b"]
     frame_end = Window.currentRow if inclusive else -1
     inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)

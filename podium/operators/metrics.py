@@ -29,9 +29,10 @@ def score_histogram(scored: DataFrame, group: Sequence[str], score: str = "pred"
 
 
 def auc_from_histogram(hist: DataFrame, group: Sequence[str], score: str = "pred",
-                       ranges: int | None = None) -> DataFrame:
-    """``group``, n, n_pos, n_neg and auc (null unless both classes occur)."""
-    ranked = prefix_sums(hist, group, [F.col(score)], ["n_neg"], ranges)
+                       ranges: int | None = None, bucket: str | None = None) -> DataFrame:
+    """``group``, n, n_pos, n_neg and auc (null unless both classes occur).
+    ``bucket`` as in :func:`~podium.operators.cumulative.prefix_sums`."""
+    ranked = prefix_sums(hist, group, [F.col(score)], ["n_neg"], ranges, bucket=bucket)
     # Twice the Mann-Whitney count stays integral: 2 * below + ties.
     twice = F.col("n_pos") * (2 * F.col("n_neg_before") + F.col("n_neg"))
     agg = ranked.groupBy(*group).agg(

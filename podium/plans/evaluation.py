@@ -182,7 +182,8 @@ def approx_auc_frame(preds: DataFrame, members: DataFrame, quantiles: int = QUAN
     """AUC from a histogram of bounded size per run; only pairs that share a
     bin are counted as ties."""
     s = materialize(scored_predictions(preds, members).select("run_id", "pred", "target"))
-    res = auc_from_histogram(score_histogram(binned_scores(s, quantiles), ["run_id"], "_bin"), ["run_id"], "_bin")
+    hist = score_histogram(binned_scores(s, quantiles), ["run_id"], "_bin").withColumn("_all", F.lit(0))  # a run's bins fit in one task
+    res = auc_from_histogram(hist, ["run_id"], "_bin", bucket="_all")
     return res.filter(F.col("auc").isNotNull()).select("run_id", "n", "n_pos", F.col("auc").alias("auc_approx"))
 
 

@@ -77,8 +77,8 @@ def test_target_encoding_fold_law(spark, tables):
 
 
 def test_approx_auc_close_to_exact(spark, sf001):
-    a = evaluation.approx_auc(spark, sf001).toPandas().set_index("run_id")
-    e = evaluation.oof_auc_by_run(spark, sf001).toPandas().set_index("run_id")
+    a = evaluation.approx_auc(spark, sf001).toPandas().set_index("run_id").sort_index()
+    e = evaluation.oof_auc_by_run(spark, sf001).toPandas().set_index("run_id").sort_index()
     assert (a.n == e.n).all() and (a.n_pos == e.n_pos).all()
     assert (abs(a.auc_approx - e.auc) <= 0.001).all()
 
