@@ -1,55 +1,69 @@
 """Abandoned carts, reported while the activity log streams in.
 
-A cart waits for a purchase of the same product by the same member. Spark keeps
-both sides in its own state store, joins them as they arrive and gives out a cart
-without a purchase once the watermark has passed the last moment at which one
-could still count. What can no longer matter then leaves the state.
+A cart waits for a purchase of the same product by the same member. Between
+batches a small table holds the events of the last two days, which is all that
+can still matter. A cart is reported when it leaves that table.
+
+Each cart looks only for the next purchase in the order of time. Many carts and
+purchases of one product by one member so cost a sort, not a comparison of every
+cart with every purchase.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.functions.clean import clean_action, micros, seconds_between, ts_literal
-from podium.streaming.jobs import MAX_LAG_S, file_stream
-from podium.streaming.state import state_on_disk
+from podium.functions.clean import clean_action, ts_literal
+from podium.operators.dedupe import first_arrivals
+from podium.session import materialize
+from podium.streaming.jobs import file_stream, run_available
+from podium.streaming.sink import AppendSink, KeyedSink
 
 #: Time a member has to buy what is in the cart.
 PATIENCE = "INTERVAL 24 HOURS"
-#: Rows count up to 24 hours after their event. Clocks may run ahead by minutes.
-WATERMARK = "24 hours 10 minutes"
+#: Rows count up to so long after their event.
+MAX_LAG = "INTERVAL 24 HOURS"
 #: Later carts aren't reported, since the log ends too soon to settle them.
 CARTS_END = "2026-06-28"
 SCHEMA = "event_id bigint, member_id bigint, product_id bigint, cart_ts timestamp_ntz, qty int"
+RECENT_SCHEMA = "event_id bigint, arrival_ts timestamp_ntz, event_ts timestamp_ntz, member_id bigint, product_id bigint, action string, qty int"
 
 
-def abandoned_carts(activity: DataFrame, end: str = CARTS_END) -> DataFrame:
-    """Carts from the stream ``activity`` whose product the member didn't buy in time.
-
-    A row counts if it arrives in time. Copies of a cart are dropped; copies of
-    a purchase change nothing, so they need no state."""
-    counted = F.col("member_id").isNotNull() & F.col("product_id").isNotNull() & (seconds_between("event_ts", "arrival_ts") <= MAX_LAG_S)
-    # Watermarks need a point in time; that of the log's own clock is the same in every time zone.
-    events = activity.select("*", F.timestamp_micros(micros("event_ts")).alias("at")).withWatermark("at", WATERMARK)
-    events = events.withColumn("action", clean_action())
-    # Only conditions tied to the time stay above the watermark, which then follows all rows of the log, also logins.
-    only = lambda condition: F.when(counted & condition, F.col("at")).isNotNull()
-    timed = lambda column: F.when(F.col("at").isNotNull(), F.col(column))
-    carts = events.filter(only((F.col("action") == "cart") & (F.col("event_ts") < ts_literal(end)))).dropDuplicatesWithinWatermark(["event_id"]).select(
-        "event_id", "member_id", "product_id", F.col("event_ts").alias("cart_ts"), "qty", F.col("at").alias("cart_at"))
-    buys = events.filter(only(F.col("action") == "buy")).select(timed("member_id").alias("buyer"), timed("product_id").alias("bought"), F.col("at").alias("buy_at"))
-    in_patience = F.expr(f"member_id = buyer AND product_id = bought AND buy_at >= cart_at AND buy_at <= cart_at + {PATIENCE}")
-    return carts.join(buys, in_patience, "left_outer").filter(F.col("buyer").isNull()).select("event_id", "member_id", "product_id", "cart_ts", "qty")
+def abandoned_carts(events: DataFrame) -> DataFrame:
+    """Carts among ``events`` (each event once) whose product the member didn't buy in time."""
+    counted = F.col("member_id").isNotNull() & F.col("product_id").isNotNull() & (F.col("arrival_ts") <= F.col("event_ts") + F.expr(MAX_LAG))
+    rows = events.filter(counted & F.col("action").isin("cart", "buy"))
+    # Latest first, so that the frame of a cart holds the purchases from its own time on.
+    onwards = Window.partitionBy("member_id", "product_id").orderBy(F.col("event_ts").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("bought", F.min(F.when(F.col("action") == "buy", F.col("event_ts"))).over(onwards))
+    in_time = F.coalesce(F.col("bought") <= F.col("event_ts") + F.expr(PATIENCE), F.lit(False))
+    return rows.filter((F.col("action") == "cart") & ~in_time).select("event_id", "member_id", "product_id", F.col("event_ts").alias("cart_ts"), "qty")
 
 
-def streaming_abandoned_carts_job(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def streaming_abandoned_carts_job(spark: SparkSession, source: str, out_dir: str, files_per_trigger: int = 1, end: str = CARTS_END) -> DataFrame:
     """Append abandoned carts to ``out_dir/carts`` as soon as they are certain.
 
     After a stop the job goes on from its checkpoint: no cart is lost or
     reported twice."""
-    with state_on_disk(spark):
-        query = (abandoned_carts(file_stream(spark, source, "activity", files_per_trigger)).writeStream.format("parquet")
-                 .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start(f"{out_dir}/carts"))
-        query.awaitTermination()
-    return spark.read.schema(SCHEMA).parquet(f"{out_dir}/carts")
+    carts = AppendSink(spark, f"{out_dir}/carts", SCHEMA)
+    recent = KeyedSink(spark, f"{out_dir}/recent", RECENT_SCHEMA, lambda before, now: now)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if recent.is_committed(batch_id):
+            return
+        rows = recent.current(before=batch_id).unionByName(batch)
+        latest = rows.agg(F.max("arrival_ts").cast("string")).first()[0]
+        if latest is None:
+            return
+        events = materialize(first_arrivals(rows))
+        # Rows come in order of arrival. A purchase that still comes and counts is at most MAX_LAG older than the latest row.
+        open_from = ts_literal(latest) - F.expr(MAX_LAG) - F.expr(PATIENCE)
+        settled = abandoned_carts(events).filter((F.col("cart_ts") < open_from) & (F.col("cart_ts") < ts_literal(end)))
+        carts.write(settled, batch_id)
+        recent.apply(events.filter(F.col("event_ts") >= open_from), batch_id)
+
+    stream = file_stream(spark, source, "activity", files_per_trigger).withColumn("action", clean_action())
+    columns = [c.split()[0] for c in RECENT_SCHEMA.split(", ")]
+    run_available(stream.select(*columns), handle, f"{out_dir}/checkpoint")
+    return carts.rows()

@@ -6,6 +6,8 @@ import os
 import shutil
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from podium.sources.ingest import ingest_activity_files
 from podium.sources.tables import SCHEMAS
 from podium.streaming import carts, jobs
@@ -137,3 +139,14 @@ def test_abandoned_carts_over_a_restart(spark, tmp_path):
     last = carts.streaming_abandoned_carts_job(spark, f"{live}/part=*", out).toPandas()
     assert set(first.event_id) < {3, 5, 10}
     assert sorted(last.event_id) == [3, 5, 10] and (last.qty == last.event_id).all()
+
+
+def test_many_carts_of_one_product_by_one_member(spark):
+    """Made-up events: a cart every minute and a purchase every two days. No cart is compared with every purchase."""
+    at = F.expr("TIMESTAMP_NTZ'2026-03-01 00:00:00' + make_dt_interval(0, 0, CAST(id AS int), 0)")
+    rows = spark.range(5 * 1440).select(F.col("id").alias("event_id"), at.alias("event_ts"), at.alias("arrival_ts"), F.lit(10).alias("member_id"),
+                                        F.lit(7).alias("product_id"), F.when(F.col("id") % 2880 == 0, "buy").otherwise("cart").alias("action"), F.lit(1).alias("qty"))
+    left = carts.abandoned_carts(rows)
+    assert "Join" not in left._jdf.queryExecution().executedPlan().toString()
+    ids = {r.event_id for r in left.select("event_id").collect()}
+    assert ids == {i for i in range(5 * 1440) if i % 2880 and not (2880 - i % 2880 <= 1440 and i < 5760)}
