@@ -32,6 +32,8 @@ POPULAR_PRODUCTS = 60
 PARTNERS = 5
 #: One in so many candidates that weren't bought is learned from.
 NOT_BOUGHT_ONE_IN = 4
+#: The best sellers of all members that one task adds are about so many rows.
+ROWS_OF_A_TASK = 1_000_000
 
 _WEEK = 7 * DAY_MICROS
 COUNTS = ("view", "cart", "buy", "return")
@@ -66,9 +68,18 @@ def _popularity(weekly: DataFrame, products: DataFrame, weeks: list[int]) -> Dat
     rows = rows.filter(F.col("week") >= F.col("before") - RECENT_WEEKS)
     facts = rows.groupBy("before", "product_id").agg(F.count_if(F.col("buy") > 0).alias("buyers"), F.count("*").alias("interested"))
     every = catalog(products).withColumn("before", F.explode(F.array(*[F.lit(w) for w in weeks])))
-    out = every.join(facts, ["before", "product_id"], "left").fillna(0, ["buyers", "interested"])
-    best_first = Window.partitionBy("before").orderBy(F.col("buyers").desc(), F.col("interested").desc(), "product_id")  # rows of one catalog
-    return out.withColumn("place", F.row_number().over(best_first))
+    return every.join(facts, ["before", "product_id"], "left").fillna(0, ["buyers", "interested"])
+
+
+def _best_sellers(members: DataFrame, popular: DataFrame) -> DataFrame:
+    """The most popular products of the time for each of ``members``.
+
+    Members are so few bytes that Spark would hand them all to one task, which
+    then made all rows. They are dealt out by the number of rows they become."""
+    best_first = Window.partitionBy("before").orderBy(F.col("buyers").desc(), F.col("interested").desc(), "product_id")
+    best = popular.withColumn("place", F.row_number().over(best_first)).filter(F.col("place") <= POPULAR_PRODUCTS).select("before", "product_id")
+    tasks = 1 + members.count() * POPULAR_PRODUCTS // ROWS_OF_A_TASK
+    return members.repartition(tasks, "before", "member_id").join(F.broadcast(best), "before")  # a fixed number of rows
 
 
 def _partners(weekly: DataFrame, until: int) -> DataFrame:
@@ -90,13 +101,12 @@ def _candidates(members: DataFrame, histories: DataFrame, popular: DataFrame, pa
     own = histories.join(members, ["before", "member_id"], "left_semi")
     beside = (own.select("before", "member_id", "product_id").join(partners, "product_id")
               .select("before", "member_id", F.col("with_id").alias("product_id"), "together"))
-    best = members.join(F.broadcast(popular.filter(F.col("place") <= POPULAR_PRODUCTS).select("before", "product_id")), "before")  # a fixed number of rows
-    rows = own.unionByName(beside, allowMissingColumns=True).unionByName(best, allowMissingColumns=True)
+    rows = own.unionByName(beside, allowMissingColumns=True).unionByName(_best_sellers(members, popular), allowMissingColumns=True)
     facts = rows.groupBy("before", "member_id", "product_id").agg(
         *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in (*COUNTS, "recent", "together")], F.max("last").alias("last"))
     # How much of what a member does is about this product.
     totals = own.groupBy("before", "member_id").agg(F.sum(F.col("view") + F.col("cart") + F.col("buy")).alias("total"))
-    return facts.join(popular.drop("place"), ["before", "product_id"]).join(totals, ["before", "member_id"], "left")
+    return facts.join(popular, ["before", "product_id"]).join(totals, ["before", "member_id"], "left")
 
 
 def model_inputs() -> dict[str, Column]:
@@ -124,14 +134,14 @@ def recommendation_ranker_frame(activity: DataFrame, products: DataFrame, start:
     assemble = VectorAssembler(inputCols=list(inputs), outputCol="features")
 
     bought = weekly.filter(F.col("buy") > 0).select(F.col("week").alias("before"), "member_id", "product_id").filter(F.col("before").isin(past))
-    buyers = bought.select("before", "member_id").distinct()
+    buyers = materialize(bought.select("before", "member_id").distinct())
     seen = _candidates(buyers, histories.filter("before < 1"), popular.filter("before < 1"), _partners(weekly, past[0]))
     seen = seen.join(bought.withColumn("label", F.lit(1.0)), ["before", "member_id", "product_id"], "left").fillna(0.0, ["label"])
     sampled = F.pmod(F.xxhash64("before", "member_id", "product_id"), F.lit(NOT_BOUGHT_ONE_IN)) == 0
     learned = materialize(seen.filter((F.col("label") == 1) | sampled).select("label", *[c.alias(n) for n, c in inputs.items()]))
 
     ev = first_arrivals(activity.filter(F.col("event_ts") < ts_literal(start)), ["action", "member_id"])
-    served = ev.filter(F.col("member_id").isNotNull() & clean_action().isNotNull()).select("member_id").distinct().withColumn("before", F.lit(1))
+    served = materialize(ev.filter(F.col("member_id").isNotNull() & clean_action().isNotNull()).select("member_id").distinct().withColumn("before", F.lit(1)))
     now = _candidates(served, histories.filter("before = 1"), popular.filter("before = 1"), _partners(weekly, 1))
     now = now.select("member_id", "product_id", *[c.alias(n) for n, c in inputs.items()])
     if learned.agg(F.count_distinct("label")).first()[0] == 2:

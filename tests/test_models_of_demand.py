@@ -74,3 +74,13 @@ def test_demand_model_depends_on_earlier_events_alone(small):
     assert len(both) == len(first) and np.allclose(both.forecast_x, both.forecast_y, atol=1e-9) and again.actual.sum() == 0
     none = demand_model.demand_forecast_model_frame(small.activity.limit(0), small.products).toPandas()
     assert len(none) == len(first) and (none.forecast == 0).all()
+
+
+def test_best_sellers_are_added_by_many_tasks(spark, monkeypatch):
+    """Members are few bytes; what counts is the rows that they become."""
+    monkeypatch.setattr(ranking, "ROWS_OF_A_TASK", 100)
+    members = spark.range(50).coalesce(1).select(F.lit(1).alias("before"), F.col("id").alias("member_id"))
+    popular = spark.range(70).select(F.lit(1).alias("before"), F.col("id").alias("product_id"), F.col("id").alias("buyers"), F.lit(0).alias("interested"))
+    rows = ranking._best_sellers(members, popular)
+    assert rows.rdd.getNumPartitions() == 31
+    assert rows.count() == 50 * ranking.POPULAR_PRODUCTS and rows.agg(F.min("product_id")).first()[0] == 10
