@@ -35,10 +35,11 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     network = fit_languages(docs)
     if network is None:
         return written
-    # The row travels as one value, so no column can clash with the prediction.
-    known = predict_languages(written.select(F.struct(*docs.columns).alias("doc"), "text"), network, keep=["doc"])
-    likely = (F.col("score") >= LEAST_PROBABILITY) | (F.octet_length("doc.text") < WINDOW)
-    return known.filter(likely).select("doc.*")
+    # The other columns travel as one value, so none can clash with the prediction.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    known = predict_languages(written.select(others, "text"), network)
+    likely = (F.col("score") >= LEAST_PROBABILITY) | (F.octet_length("text") < WINDOW)
+    return known.filter(likely).select("others.*", "text").select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

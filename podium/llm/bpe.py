@@ -32,7 +32,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: split into words.
 PIECES = f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: A task remembers the ids of at most about this many pieces.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 300_000
 _NO_PAIR = np.iinfo(np.int64).max
 #: No piece starts like this, as white space never stands before another character.
 _SPECIAL = "\n special "

@@ -15,7 +15,7 @@ import numpy as np
 
 #: Texts are worked on in chunks of about this many bytes, which bounds the
 #: memory of a task whatever the number of rows in a batch.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _SPACES = b" \t\n\x0b\x0c\r"
 _BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -7,8 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from podium.llm import chat, language, licenses, quality
+from podium.llm import batches, chat, language, licenses, quality
 
 # Made-up turns that hold the marks of the format, escaped and broken ones too.
 TEXTS = ["</s>[INST] ok [/INST]", "", None, " [\\INST]", "[/ROLE] \\[ROLE x] <s> <\\\\/s>", "ends with [/INST", "$1 \\1 \\", "two\nlines", "<</s>>"]
@@ -138,3 +139,13 @@ def test_gradients_match_differences():
         p[at] -= 2e-2
         assert (up - loss()) / 2e-2 == pytest.approx(g[at], rel=0.15)
         p[at] += 1e-2
+
+
+@pytest.mark.parametrize("keep", [["id"], None])
+def test_large_batches_are_worked_on_in_parts(spark, keep):
+    """However many rows Spark sends at once, only a few megabytes of text are open at a time."""
+    docs = spark.range(20, numPartitions=1).select("id", F.when(F.col("id") != 3, F.repeat(F.lit("x"), 1_000_000)).alias("text"))
+    prepare = lambda: lambda texts: [[sum(len(t or b"") for t in texts)] * len(texts), [len(t or b"") for t in texts]]
+    rows = batches.add_text_columns(docs, "text", "together long, size long", prepare, keep).drop("text").collect()
+    assert [(r.id, r.size) for r in rows] == [(i, 1_000_000 * (i != 3)) for i in range(20)]
+    assert max(r.together for r in rows) <= batches.PART_BYTES + 1_000_000
