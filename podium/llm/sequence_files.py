@@ -10,11 +10,12 @@ fixed place and a reader maps the file into memory and takes it without a copy.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from podium.llm.vocabularies import vocabulary
 from podium.llm.words import chunks, take_runs
@@ -51,6 +52,12 @@ class WordEncoder:
         self.tokenizer.no_padding()
         size = self.tokenizer.get_vocab_size()
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+        # Words of a-z alone need no normalizing and no search for places to split.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        probe = ["the quick brown fox jumps over the lazy dog"]
+        if self._encode(probe) != self._encode(probe, self.letters):
+            self.letters = self.tokenizer
         self._forget()
 
     def _forget(self) -> None:
@@ -58,8 +65,8 @@ class WordEncoder:
         self.ids = np.zeros(0, np.int32)
         self.begins = self.lengths = np.zeros(0, np.int64)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[list[int]]:
+        return [e.ids for e in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
 
     def _remember(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.begins), len(self.begins) + len(words))))
@@ -80,10 +87,11 @@ class WordEncoder:
     def _tokenize(self, words: list[bytes]) -> None:
         text = [w.decode("utf-8", "replace") for w in words]
         # Words of letters alone have one last token each, so they can share a call.
-        plain = [i for i, t in enumerate(text) if t.isalpha()]
-        other = [i for i, t in enumerate(text) if not t.isalpha()]
-        joined = [" ".join([text[i] for i in plain[a:a + 1000]]) for a in range(0, len(plain), 1000)]
-        ids = np.fromiter(chain.from_iterable(self._encode(joined)), np.int32)
+        simple = [i for i, w in enumerate(words) if w.isalpha() and w.islower()]  # bytes: a-z only
+        accented = [i for i, t in enumerate(text) if t.isalpha() and not (t.isascii() and t.islower())]
+        plain, other = simple + accented, [i for i, t in enumerate(text) if not t.isalpha()]
+        joined = [[" ".join([text[i] for i in part[a:a + 1000]]) for a in range(0, len(part), 1000)] for part in (simple, accented)]
+        ids = np.fromiter(chain.from_iterable(self._encode(joined[0], self.letters) + self._encode(joined[1])), np.int32)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(plain):  # a letter may become several when lower-cased
             other, plain = [*plain, *other], []
@@ -99,10 +107,12 @@ class WordEncoder:
         words = list(chain.from_iterable(split))
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        fresh = set(words).difference(self.known)
-        if fresh:
-            self._learn(fresh)
-        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        numbers = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(numbers < 0)
+        if len(missing):
+            fresh = [words[i] for i in missing.tolist()]
+            self._learn(set(fresh))
+            numbers[missing] = np.fromiter(map(self.known.__getitem__, fresh), np.int64, len(fresh))
         ids, ends = take_runs(self.ids, self.begins, self.lengths, numbers)
         return ids, ends[list(accumulate(map(len, split)))]
 
@@ -110,6 +120,8 @@ class WordEncoder:
 @lru_cache(1)
 def word_encoder(spec: str) -> WordEncoder:
     """The encoder of this Python process; later tasks find the words that it knows."""
+    # Each core has a task of its own, so more threads would only wait for each other.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(spec)
 
 

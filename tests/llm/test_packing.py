@@ -1,11 +1,14 @@
 """Packed sequences hold every token of every document once."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from podium.llm.packing import cut_documents, join_sequences, pack_lengths, pack_pieces, place_pieces
+from podium.llm.sequence_files import word_encoder
 
 SCHEMA = "doc_id long, text string, sequence_id string, offset int"
 
@@ -59,3 +62,18 @@ def test_tokens_come_back(spark, vocabularies):
 def test_empty_table(spark, vocabularies):
     pieces = cut_documents(spark.createDataFrame([], SCHEMA), f"{vocabularies}/word_bpe_49k.json", end_id=0)
     assert pack_pieces(pieces).collect() == []
+
+
+def test_words_have_the_ids_of_the_whole_text(vocabularies):
+    """Each kind of word takes its own way through the tokenizer, on the task's one thread."""
+    path = f"{vocabularies}/word_bpe_49k.json"
+    with open(path, encoding="utf-8") as f:
+        encoder = word_encoder(f.read())
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+    # Made up for the test: capitals, accents, marks, digits and other scripts.
+    texts = ["Plain words, then plain words again.", "CAFÉ café İstanbul Straße", "<|Foo|> Bar it's 12a\tq", "", "你好 Привет, (a,b)  ... x"]
+    for _ in range(2):  # the second time all words are known
+        ids, ends = encoder.encode([t.encode() for t in texts])
+        got = [part.tolist() for part in np.split(ids, ends[:-1])]
+        tokenizer = Tokenizer.from_file(path)
+        assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
