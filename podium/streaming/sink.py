@@ -17,6 +17,7 @@ import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.sources.files import exists, list_names
 
@@ -78,8 +79,12 @@ class KeyedSink(_BatchFolders):
 
 
 def replace_rows(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: a batch row replaces the current row with the same key."""
+    """Merge rule: a batch row replaces the current row with the same key.
+
+    The batch is read once, as each reading runs the stream's last steps, and their state, anew."""
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        kept = current.join(batch.select(*keys), list(keys), "left_anti")
-        return kept.unionByName(batch.select(*current.columns))
+        rest = F.struct(*[c for c in current.columns if c not in keys])
+        rows = [df.select(*keys, rest.alias("rest"), F.lit(new).alias("new")) for df, new in ((current, False), (batch, True))]
+        latest = rows[0].unionByName(rows[1]).groupBy(*keys).agg(F.max_by("rest", "new").alias("rest"))
+        return latest.select(*keys, "rest.*").select(*current.columns)
     return merge

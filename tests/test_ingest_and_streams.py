@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from podium.sources.ingest import ingest_activity_files
 from podium.sources.tables import SCHEMAS
 from podium.streaming import carts, jobs
+from podium.streaming.sink import replace_rows
 
 
 def _activity_rows():
@@ -150,3 +151,19 @@ def test_many_carts_of_one_product_by_one_member(spark):
     assert "Join" not in left._jdf.queryExecution().executedPlan().toString()
     ids = {r.event_id for r in left.select("event_id").collect()}
     assert ids == {i for i in range(5 * 1440) if i % 2880 and not (2880 - i % 2880 <= 1440 and i < 5760)}
+
+
+def test_replacing_rows_reads_a_batch_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "k bigint, action string, n bigint"
+    current = spark.createDataFrame([(1, "buy", 5), (2, "buy", 6), (None, "view", 7)], schema)
+    batch = spark.createDataFrame([(2, "buy", 8), (3, "cart", 9), (None, "view", 10)], schema).mapInArrow(count, schema)
+    rows = replace_rows(["k", "action"])(current, batch).collect()
+    assert {tuple(r) for r in rows} == {(1, "buy", 5), (2, "buy", 8), (3, "cart", 9), (None, "view", 10)} and len(rows) == 4
+    assert read.value == 3
