rolling_window_features: send each member's history through one shuffle

Symptom: The query wrote 443 MB of shuffle data for 46 MB of activity. All rows moved three times over, as did summaries of nearly every hour of every member.
Evidence: With 1.5 million rows, 4.3 million rows moved for the running totals, 3.6 million summary rows moved by member, and all 4.3 million moved again to meet by event id.
Fix: A row's values join the sums at its time and leave them after the lookback, so the sums stand beside their event without another grouping. Only members with over a tenth of an average partition are cut by hours and summarised; the others stay in one piece.
Effect: at 1 GB of input CPU 1061 -> 511 s, shuffle 4.98 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.33 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 4774 -> 1573 s, shuffle 30.88 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.00 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 970 -> 440 s, shuffle 4.64 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.33 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 671 -> 437 MB.

@@ -6,7 +6,8 @@ events (a house account, a bot) would then land in a single task. Here the
 time axis is cut into fixed buckets: the window runs per (entity, bucket),
 and what crosses a bucket edge (the last event of the previous bucket, the
 first of the next, the count before the bucket) comes from a per-bucket
-summary whose size is bounded by entities times buckets.
+summary whose size is bounded by entities times buckets. Sums over the time
+before each row cut only the busiest entities.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.clean import micros
+from podium.operators.joins import attach_scalars
 
 HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
@@ -81,41 +83,45 @@ def with_running_sum(events: DataFrame, key: str, order: Sequence[str], value: s
             .withColumn(out, F.col("_off") + F.col("_in")).drop("_in", "_off"))
 
 
+def busy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that alone have over a tenth of the rows of an average shuffle
+    partition, so at most ten for each partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = attach_scalars(counts, counts.agg(F.sum("_n").alias("_all")))
+    return counts.filter(F.col("_n") * F.lit(10 * partitions) > F.col("_all")).select(key)
+
+
 def sums_before(events: DataFrame, key: str, ts: str, row_id: str, values: Sequence[str],
-                lookbacks_us: dict[str, int], bucket_us: int = HOUR_US, carry: Sequence[str] = ()) -> DataFrame:
+                lookbacks_us: dict[str, int], bucket_us: int = HOUR_US, carry: Sequence[str] = (),
+                busy: DataFrame | None = None) -> DataFrame:
     """For every row and each named lookback ``L``, the sums of ``values``
     over the same key's rows with time in ``[ts - L, ts)``.
 
-    Each sum is a difference of two running totals taken strictly before a
-    point in time: ``S(ts) - S(ts - L)``. The probe points are added as
-    weightless rows, so all totals come from one bucketed range window and
-    one per-bucket prefix. Returns ``row_id``, ``key``, the ``carry``
-    columns and ``<value>_<name>`` columns.
+    A row's values join the sums at its time and leave those of lookback ``L``
+    after ``ts + L``, so each sum is one running total over both. Only the
+    history of the ``busy`` keys (default: those of ``events``) is cut into
+    time buckets; all other keys need no summary of what crosses an edge.
+    Returns ``row_id``, ``key``, the ``carry`` columns and ``<value>_<name>``
+    columns; rows without a key or a time are dropped.
     """
     carry = [c for c in carry if c not in (key, row_id)]
-    base = events.select(key, row_id, micros(ts).alias("_pos"), *values, *carry)
-    reals = base.select(key, row_id, "_pos", F.lit("").alias("_probe"), *values, *carry)
-    probes = [base.select(key, row_id, (F.col("_pos") - F.lit(span)).alias("_pos"), F.lit(name).alias("_probe"),
-                          *[F.lit(0).cast(events.schema[v].dataType).alias(v) for v in values],
-                          *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in carry])
-              for name, span in lookbacks_us.items()]
-    u = reals
-    for p in probes:
-        u = u.unionByName(p)
-    u = u.withColumn("_b", F.floor(F.col("_pos") / F.lit(bucket_us)).cast("bigint"))
-    w = Window.partitionBy(key, "_b").orderBy("_pos").rangeBetween(Window.unboundedPreceding, -1)
-    for v in values:
-        u = u.withColumn(f"_{v}_in", F.coalesce(F.sum(v).over(w), F.lit(0)))
-    totals = u.groupBy(key, "_b").agg(*[F.sum(v).alias(f"_{v}_tot") for v in values])
-    wb = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(key, "_b", *[F.coalesce(F.sum(f"_{v}_tot").over(wb), F.lit(0)).alias(f"_{v}_off")
-                                        for v in values])
-    u = u.join(totals, [key, "_b"])
-    u = u.select(row_id, key, "_probe", *carry, *[(F.col(f"_{v}_off") + F.col(f"_{v}_in")).alias(v) for v in values])
-    aggs = [F.max(c).alias(c) for c in carry]
-    for name in lookbacks_us:
-        for v in values:
-            at = F.sum(F.when(F.col("_probe") == "", F.col(v)))
-            back = F.sum(F.when(F.col("_probe") == name, F.col(v)))
-            aggs.append((at - back).alias(f"{v}_{name}"))
-    return u.groupBy(row_id, key).agg(*aggs)
+    sums = {f"{v}_{name}": (v, name) for name in lookbacks_us for v in values}
+    busy = busy_keys(events, key) if busy is None else busy
+    rows = events.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(key, row_id, micros(ts).alias("_pos"), *values, *carry)
+    rows = rows.join(F.broadcast(busy.select(key, F.lit(True).alias("_busy"))), key, "left")  # a few keys for each partition
+    # Each row once as it joins the sums (null), and once for each lookback that it leaves.
+    rows = rows.withColumn("_left", F.explode(F.array(F.lit(None).cast("string"), *[F.lit(name) for name in lookbacks_us])))
+    joins = F.col("_left").isNull()
+    for name, span in lookbacks_us.items():
+        rows = rows.withColumn("_pos", F.when(F.col("_left") == name, F.col("_pos") + F.lit(span)).otherwise(F.col("_pos")))
+    rows = rows.select(key, "_busy", F.when(F.col("_busy"), F.floor(F.col("_pos") / F.lit(bucket_us))).alias("_b"), "_pos", joins.alias("_joins"),
+                       *[F.when(joins, F.col(c)).alias(c) for c in (row_id, *carry)],
+                       *[F.when(joins, F.col(v)).when(F.col("_left") == name, -F.col(v)).alias(s) for s, (v, name) in sums.items()])
+
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.filter("_busy").groupBy(key, "_b").agg(*[F.sum(s).alias(s) for s in sums])
+    totals = totals.select(key, "_b", *[F.sum(s).over(earlier).alias(f"_{s}_off") for s in sums])
+    inside = Window.partitionBy(key, "_b").orderBy("_pos").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.select("*", *[F.sum(s).over(inside).alias(f"_{s}_in") for s in sums]).filter("_joins").join(totals, [key, "_b"], "left")
+    return rows.select(row_id, key, *carry, *[(F.coalesce(f"_{s}_off", F.lit(0)) + F.coalesce(f"_{s}_in", F.lit(0))).alias(s) for s in sums])

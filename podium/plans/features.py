@@ -5,7 +5,7 @@ join of events to member cutoffs is left to Spark, which splits a partition
 that the house account makes too large. Per-member aggregates
 combine partially before the shuffle, so a hot member costs no more than a
 cold one. Sequence features (lags, rolling windows, sessions) are cut into
-time buckets so that no member's history is sorted in a single task.
+time buckets so that no busy member's history is sorted in a single task.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from podium.functions.clean import (ACTIONS, age, clean_action, clean_country, c
                                     money, norm_text, seconds_between, sum_money, ts_literal)
 from podium.operators.cumulative import value_counts_below
 from podium.operators.dedupe import first_arrivals
-from podium.operators.sequence import BUCKET_US, DAY_US, HOUR_US, sums_before, with_neighbors, with_running_sum
+from podium.operators.sequence import BUCKET_US, DAY_US, HOUR_US, busy_keys, sums_before, with_neighbors, with_running_sum
 from podium.plans.cleaning import catalog
 from podium.session import materialize, new_output_dir
 from podium.sources.tables import Tables
@@ -167,7 +167,7 @@ def rolling_window_features_frame(activity: DataFrame, bucket_us: int = HOUR_US)
     ev = ev.select("event_id", "member_id", "event_ts", F.lit(1).cast("bigint").alias("n"),
                    F.coalesce(money(F.when(is_action("buy"), F.col("amount"))), zero_money()).alias("buy"))
     sums = sums_before(ev, "member_id", "event_ts", "event_id", ["n", "buy"], ROLLING_WINDOWS_US, bucket_us,
-                       carry=["event_ts"])
+                       carry=["event_ts"], busy=busy_keys(activity, "member_id"))
     return sums.select("event_id", "member_id", "event_ts", F.col("n_24h").alias("n_24h"),
                        F.col("n_7d").alias("n_7d"), F.col("buy_7d").cast("decimal(18,2)").alias("buy_amount_7d"))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.operators.cumulative import prefix_sums
-from podium.plans import cleaning, ensemble, evaluation, leaderboard
+from podium.plans import cleaning, ensemble, evaluation, features, leaderboard
 from podium.streaming.jobs import full_hour
 
 PREDS = "run_id long, member_id long, fold int, pred double, written_ts timestamp_ntz"
@@ -70,3 +70,19 @@ def test_full_hour_when_clocks_change(spark):
         assert df.select(full_hour("t").alias("h")).first().h == dt.datetime(2026, 3, 8, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_rolling_windows_of_busy_and_quiet_members(spark):
+    day = dt.timedelta(days=1)
+    times = {1: [NOON, NOON, NOON + day, NOON + 7 * day, NOON + 7 * day + dt.timedelta(microseconds=1)], 2: [NOON + i * day / 50 for i in range(300)]}
+    rows = [(m * 1000 + i, m, t, t, " Buy" if i % 2 else "view", None if i % 3 == 0 else 1.25) for m, ts in times.items() for i, t in enumerate(ts)]
+    odd = [(1, None, NOON, NOON, "buy", 5.0), (2, 1, None, NOON, "buy", 5.0), (3, 1, NOON, NOON, "other", 5.0), (4, 1, NOON, NOON, None, 5.0)]
+    copies = [(e, m, NOON, NOON + 99 * day, a, 9.0) for e, m, _, _, a, _ in rows[::4]]
+    df = spark.createDataFrame(rows + odd + copies, "event_id long, member_id long, event_ts timestamp_ntz, arrival_ts timestamp_ntz, action string, amount double")
+    got = {r.event_id: r for r in features.rolling_window_features_frame(df).collect()}
+    assert got.keys() == {r[0] for r in rows}
+    for event, member, at, *_ in rows:
+        before = [r for r in rows if r[1] == member and at - 7 * day <= r[2] < at]
+        spent = sum(r[5] or 0 for r in before if r[4] == " Buy")
+        assert (got[event].n_24h, got[event].n_7d, float(got[event].buy_amount_7d)) == (sum(r[2] >= at - day for r in before), len(before), spent)
+    assert features.rolling_window_features_frame(df.limit(0)).count() == 0

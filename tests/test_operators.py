@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from podium.operators.cumulative import average_rank, prefix_sums
 from podium.operators.metrics import auc_by_group
-from podium.operators.sequence import HOUR_US, sums_before, with_neighbors, with_running_sum
+from podium.operators.sequence import HOUR_US, busy_keys, sums_before, with_neighbors, with_running_sum
 
 
 def brute_auc(scores, labels):
@@ -111,3 +111,11 @@ def test_sums_before_matches_brute_force_window(spark):
         inside = [x for _, mm, t, x in rows if mm == m and ts - timedelta(days=1) <= t < ts]
         assert got[eid][0] == len(inside)
         assert abs(got[eid][1] - sum(inside)) < 1e-9
+
+
+def test_sums_before_move_rows_once_and_cut_busy_keys_only(spark):
+    df = spark.createDataFrame(_events(n=400), "event_id long, member_id long, event_ts timestamp_ntz, x double")
+    plan = sums_before(df, "member_id", "event_ts", "event_id", ["x"], {"1d": 24 * HOUR_US})._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(member_id" in plan and "hashpartitioning(event_id" not in plan
+    keys = [(1,)] * 900 + [(None,)] * 500 + [(k,) for k in range(2, 102)]
+    assert [r.k for r in busy_keys(spark.createDataFrame(keys, "k long"), "k").collect()] == [1]
