op6_license_scan: read and clean each text once

Symptom: Scanning 0.51 GB of documents took 901 CPU seconds a GB, nearly all in two passes over the whole texts.
Evidence: The first pass only counted the words of the license templates, with 77 searches of every text; the second cleaned all texts again. Within each pass a text was cleaned twice, as the cleaning stood both in a condition and in its result.
Fix: One pass splits a text into words and notes which words of phrases and templates it has. Only texts with enough words of a template are kept, and word frequencies are counted in these. Cleaning is a single expression.
Effect: at 0.6 GB of input CPU 805 -> 343 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7130 -> 1413 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.04 GB, longest task 103 -> 50 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 518 -> 304 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,15 +3,18 @@
 Two ways find them. Short phrases that name a license are looked up word by
 word. Longer notices are quoted with changes, so blocks of text are compared
 with templates as sets of words: a block meets a template when it has enough of
-its words. Of the words of a template, in order of their frequency in the
-corpus, one of the rarest few must be in such a block, which leaves very few
-blocks to compare. Where two licenses differ by a word or two, these words
-decide. Everything is done by Spark's own functions.
+its words. Only texts that have so many of them anywhere are cut into blocks. Of
+the words of a template, in order of their frequency in these texts, one of the
+rarest few must be in such a block, which leaves very few blocks to compare.
+Where two licenses differ by a word or two, these words decide. Everything is
+done by Spark's own functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +53,17 @@ MIN_CONTAINMENT = 0.8
 BLOCK_WORDS = 64
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def spaced_words(text: Column) -> Column:
     """The words of a text in lower case, each between two single spaces."""
-    words = F.btrim(F.regexp_replace(F.translate(text, _UPPER, _LOWER), _BETWEEN, " "))
-    return F.when(words == "", " ").otherwise(F.concat(F.lit(" "), words, F.lit(" ")))
+    return F.regexp_replace(F.lower(F.concat(F.lit(" "), text, F.lit(" "))), _BETWEEN, " ")
+
+
+def _has_share(found: Column, words: str, share: float = 1.0) -> Column:
+    """Whether ``found`` has at least ``share`` of the distinct ``words``."""
+    distinct = sorted(set(words.split()))
+    return F.size(F.array_intersect(F.array(*[F.lit(w) for w in distinct]), found)) >= ceil(share * len(distinct))
 
 
 def _spaces(text: Column) -> Column:
@@ -92,13 +99,13 @@ def telling_words(template: str, threshold: float = MIN_CONTAINMENT) -> tuple[li
 def template_prefixes(words: DataFrame, threshold: float = MIN_CONTAINMENT) -> list[tuple[int, str, list[str], list[str]]]:
     """For each template its number, label, distinct words and prefix.
 
-    ``words`` has the spaced words of each document. The prefix holds the
+    ``words`` has the spaced words of the texts to search. The prefix holds the
     rarest words; a block without any of them
     lacks too many words to reach the threshold. Only counts of the templates'
     own words reach the driver.
     """
     vocabulary = sorted({w for t in TEMPLATES for w in t.split()})
-    seen = F.array_compact(F.array(*[F.when(F.contains("words", F.lit(f" {w} ")), F.lit(w)) for w in vocabulary]))
+    seen = F.array_intersect(F.split("words", " "), F.array(*[F.lit(w) for w in vocabulary]))
     counts = {r.word: r["count"] for r in words.select(F.explode(seen).alias("word")).groupBy("word").count().collect()}
     out = []
     for number, (template, label) in enumerate(TEMPLATES.items()):
@@ -150,16 +157,17 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     share of a template's words found. A null text counts as empty. Rows with
     equal ids share the labels of the templates.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    templates = template_prefixes(texts.select(spaced_words(F.col("text")).alias("words")))
-    rare = sorted({w for *_, prefix in templates for w in prefix})
-    may_grant = F.lit(False)
-    for w in rare:
-        may_grant = may_grant | F.contains("words", F.lit(f" {w} "))
-    scanned = texts.withColumn("words", spaced_words(F.col("text")))
-    scanned = materialize(scanned.select("doc_id", F.greatest(_spaces(F.col("words")) - 1, F.lit(0)).alias("n_words"),
-                                         *[c.alias(n) for n, c in _phrase_columns(F.col("words")).items()], F.when(may_grant, F.col("words")).alias("words")))
-    found = (find_notices(scanned.filter("words is not null").select("doc_id", "words"), templates)
+    texts = docs.select(F.col(doc_id).alias("doc_id"), spaced_words(F.coalesce(F.col(text), F.lit(""))).alias("words"))
+    texts = texts.withColumn("all", F.split("words", " "))  # with an empty word at either end
+    vocabulary = sorted({w for t in (*PHRASES, *TEMPLATES) for w in t.split()})
+    known = F.array_intersect("all", F.array(*[F.lit(w) for w in vocabulary]))
+    texts = texts.select("doc_id", "words", (F.size("all") - 2).cast("long").alias("n_words"), known.alias("known"))
+    may_name = reduce(or_, [_has_share(F.col("known"), p) for p in PHRASES])
+    may_grant = reduce(or_, [_has_share(F.col("known"), t, MIN_CONTAINMENT) for t in TEMPLATES])
+    texts = texts.select("doc_id", "n_words", F.when(may_name, F.col("words")).otherwise("").alias("naming"), F.when(may_grant, F.col("words")).alias("words"))
+    scanned = materialize(texts.select("doc_id", "n_words", *[c.alias(n) for n, c in _phrase_columns(F.col("naming")).items()], "words"))
+    granting = scanned.filter("words is not null").select("doc_id", "words")
+    found = (find_notices(granting, template_prefixes(granting))
              .groupBy("doc_id").agg(F.collect_set("label").alias("granted"), F.max("containment").alias("containment"))
              .withColumnRenamed("doc_id", "_id"))
     labels = F.array_sort(F.array_union("base", F.coalesce("granted", F.array().cast("array<string>"))))

@@ -86,6 +86,23 @@ def test_licenses(spark):
     assert (got[6].base_labels, got[6].labels, got[6].score > 0.8) == ("", "mit", True)
 
 
+def test_license_scan_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    # Odd rows, made up for the test: ids that are null or come twice, letters beyond ASCII, no words at all.
+    notice = "LICENSED under the GNU General Public License, version 3"
+    rows = [(1, notice), (1, "\u00c9t\u00e9 \u00c0 la mer"), (None, notice), (None, None), (2, " \n\t.. "), (3, "\u0130 under\x00the MIT\u00a0License"), (4, "see cc-BY-nc")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_words, r.first_word, r.base_labels, r.labels) for r in licenses.scan_licenses(docs).collect())
+    assert got == [(0, 0, None, "", "gpl"), (0, 9, None, "", "gpl"), (1, 4, None, "", "gpl"), (1, 9, None, "", "gpl"), (2, 0, None, "", ""), (3, 4, None, "", ""),
+                   (4, 4, 1, "cc-by-nc", "cc-by-nc")]
+    assert read.value == len(rows)
+
+
 def test_notices_wrapped_over_lines(spark):
     notices = {"mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation "
                       "files (the \"Software\"), to deal\n# in the Software without restriction",
